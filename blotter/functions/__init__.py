@@ -1,0 +1 @@
+"""Column expressions: dates, clock times, money, codes and geodesy."""
