@@ -147,7 +147,12 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
         df = df.selectExpr(*base, *[f"{v} AS `{names[k]}`" for k, v in keep.items()])
         scope = {"lat1": "NULL", "lon1": "NULL", "lat2": "NULL", "lon2": "NULL",
                  **{k: f"`{n}`" for k, n in names.items()}}
-    return df.selectExpr(*base, f"{_RESULT.format(**scope)} AS `{out}`")
+    # The last projection adds an exact zero that Catalyst treats as
+    # non-deterministic.  Filters on the distance then stop here instead of
+    # being pushed through every step, which would inline all steps into one
+    # predicate whose size doubles with each step.
+    return df.selectExpr(*base, f"{_RESULT.format(**scope)} + 0D * spark_partition_id()"
+                                f" AS `{out}`")
 
 
 def geodesic_km_sql(lat1: str, lon1: str, lat2: str, lon2: str,
@@ -184,6 +189,23 @@ def geodesic_km_sql(lat1: str, lon1: str, lat2: str, lon2: str,
             f"acc -> {final})")
 
 
+def geodesic_km_duckdb(source_sql: str, lat1: str, lon1: str, lat2: str,
+                       lon2: str, out: str, rounds: int = DEFAULT_ROUNDS) -> str:
+    """DuckDB text adding column ``out`` (same steps) to the rows of
+    ``source_sql``, one nested SELECT per step, for checking reports."""
+    def duck(t: str) -> str:
+        return re.sub(r"(?<![\w.])(-?[0-9][0-9.e+-]*)D\b", r"CAST(\1 AS DOUBLE)", t)
+
+    scope = {"lat1": lat1, "lon1": lon1, "lat2": lat2, "lon2": lon2}
+    sql = source_sql
+    for i, step in enumerate(_steps(rounds)):
+        exprs = {k: duck(v).format(**scope) for k, v in step.items()}
+        cols = ", ".join(f"{e} AS g{i}_{k}" for k, e in exprs.items())
+        sql = f"SELECT *, {cols} FROM ({sql})"
+        scope.update({k: f"g{i}_{k}" for k in exprs})
+    return f"SELECT *, {duck(_RESULT).format(**scope)} AS {out} FROM ({sql})"
+
+
 def spherical_km(lat1: Column, lon1: Column, lat2: float | Column,
                  lon2: float | Column) -> Column:
     """Great-circle (haversine) distance on the mean sphere, in km.
