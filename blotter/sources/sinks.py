@@ -1,0 +1,15 @@
+"""Publishing tables: Parquet, partitioned by year where the data is dated."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def publish_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` as the table at ``path``, replacing a previous run's
+    output as a whole (the commit is atomic per job, so a rerun after a
+    failure never leaves doubled rows)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
