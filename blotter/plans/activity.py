@@ -221,19 +221,21 @@ SELECT * FROM (
 
 
 def approx_distinct_points_by_area(spark: SparkSession, data_dir: str,
-                                   relative_error: float = 0.01) -> DataFrame:
+                                   lg_config_k: int = 14) -> DataFrame:
     """Incidents and an estimate of their distinct locations per area and year.
 
-    The estimate is a HyperLogLog++ sketch merged across executors, so no
-    task ever holds the set of points."""
+    Each point is hashed to 64 bits and fed to a DataSketches HLL sketch
+    (exact for small groups, about 0.8% error at lgK 14); partial sketches
+    merge across executors, so no task ever holds the set of points."""
     occ = occurred_on()
-    point = F.struct("lat", "lon")
     return (incidents(spark, data_dir)
             .where(has_known_point())
-            .select("area", F.year(occ).alias("year"), point.alias("point"))
+            .select("area", F.year(occ).alias("year"),
+                    F.xxhash64("lat", "lon").alias("point"))
             .where(F.col("year").isNotNull())
             .groupBy("area", "year")
             .agg(F.count(F.lit(1)).alias("incident_count"),
-                 F.approx_count_distinct("point", relative_error).alias("estimate"))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("point", lg_config_k))
+                 .alias("estimate"))
             .select("area", "year", "incident_count",
                     F.least("estimate", "incident_count").alias("distinct_points")))
