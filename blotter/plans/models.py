@@ -19,6 +19,7 @@ from blotter.functions.clock import day_part, hour_of, valid_hhmm
 from blotter.functions.codes import has_known_point, is_firearm
 from blotter.functions.dates import month_index
 from blotter.plans.common import occurred_on
+from blotter.session import ensure_checkpoint_dir
 from blotter.sources.tables import incidents, stations
 
 # Planar distance for the placement study: a degree of longitude weighs
@@ -78,6 +79,7 @@ def station_relocation_kmeans(spark: SparkSession, data_dir: str,
     if st.count() > MAX_CENTRES:
         raise ValueError("too many stations to hold as centres")
     centres = sorted((int(r[0]), float(r[1]), float(r[2])) for r in st.collect())
+    ensure_checkpoint_dir(spark)
     points = (incidents(spark, data_dir)
               .where(has_known_point() & is_firearm("weapon_used_cd"))
               .groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
