@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe_codec, language_id, packing, simhash
+from blotter.llm import (bpe_codec, html_text, language_id, line_dedup, nearest_vectors, packing, quality, simhash,
+                         suffix_dedup, token_counts)
 from blotter.sources.tables import read_table
 
 
@@ -43,3 +44,39 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of at most 2048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and a verdict on quality for every document."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.train_quality_model(docs, read_table(spark, folder, "labels"))
+    return quality.judge_quality(docs, model)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector."""
+    return nearest_vectors.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_pages(read_table(spark, folder, "pages"))
+
+
+def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, counted in its whole text."""
+    return token_counts.count_section_tokens(read_table(spark, folder, "documents"),
+                                             tokenizer_file("byte_bpe_50k.json"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the chunks of lines that earlier ones have."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_chunks(docs)
+
+
+def repeated_byte_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeated_bytes(docs, raw=True).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
