@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
-from blotter.llm import language_id, packing, simhash
+from blotter.llm import language_id, line_dedup, packing, simhash, suffix_dedup
 from blotter.llm.jobs import tokenizer_file
 from blotter.session import new_work_dir
 from blotter.sources.tables import read_table
@@ -16,10 +17,23 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return language_id.keep_identified(docs)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Texts without the chunks of lines that earlier documents have."""
+    return line_dedup.remove_repeated_chunks(docs).select(docs.columns)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group of near copies."""
-    kept = simhash.near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    others = simhash.near_copies(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Texts without the stretches of bytes that earlier documents have."""
+    left = suffix_dedup.remove_repeated_bytes(docs).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +43,9 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("language", identify_language),
+    ("repeated lines", drop_repeated_lines),
     ("near copies", drop_near_copies),
+    ("repeated bytes", drop_repeated_bytes),
     ("packing", pack),
 ]
 
