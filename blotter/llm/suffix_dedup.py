@@ -61,7 +61,9 @@ def _names(text: np.ndarray) -> np.ndarray:
     mixed = words[:n] * np.uint64(0x9E3779B97F4A7C15) ^ words[8:8 + n] * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed ^= words[NAMING - 8:NAMING - 8 + n] * np.uint64(0x165667B19E3779F9)
     mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
-    return _least(mixed ^ mixed >> np.uint64(32), LENGTH - NAMING + 1)
+    least = _least(mixed ^ mixed >> np.uint64(32), LENGTH - NAMING + 1)
+    # Least values are small; mixed again, they spread evenly over the shards.
+    return (least ^ least >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def suffix_order(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
