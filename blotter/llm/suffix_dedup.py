@@ -27,7 +27,9 @@ from pyspark.sql import types as T
 
 LENGTH = 50
 NAMING = 20  # bytes of the strings whose least hash names a longer one
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
+# Input text for each shard; sorting takes about 100 bytes for each of its own.
+SHARD_BYTES = 2 << 20
 PART_BYTES = 1 << 20  # text whose names are computed at once
 NO_ID = np.iinfo(np.int64).max
 ADDED = ("n_bytes", "n_removed", "n_spans")
@@ -175,7 +177,7 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
     docs = docs.drop(*ADDED)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = total // GROUP_BYTES + 1
-    bits = max(1, int(groups - 1).bit_length())
+    bits = max(1, int(total // SHARD_BYTES).bit_length())
     group = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("_group")
     texts = docs.select("*", group).repartition("_group")
 
