@@ -215,7 +215,8 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
         names = np.sort(np.concatenate(parts))
         shared = np.unique(names[1:][names[1:] == names[:-1]])
         bucket = np.array([rows.column("bucket")[0].as_py()], "<i8").tobytes()
-        own = [np.intersect1d(p, shared).astype("<u4").tobytes() for p in parts]
+        places = [np.minimum(np.searchsorted(shared, p), len(shared) - 1) for p in parts]
+        own = [p[shared[at] == p].tobytes() if len(shared) else b"" for p, at in zip(parts, places)]
         return _table({"_group": rows.column("_group").to_pylist(), "copy": [None] * len(own), "data": own,
                        "more": [bucket] * len(own)}, _NOTE_TYPES)
 
