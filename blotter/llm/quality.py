@@ -171,26 +171,33 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 6_0
                  pa.array([np.concatenate([v for _, v in r]).astype("<f4").tobytes() for r in rows])],
                 ["doc_id", "quality", "places", "values"])
 
-    # The chosen labels are few at any size, so they go to the documents.
-    rows = (docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
-            .mapInArrow(features, "doc_id long, quality int, places binary, values binary")
-            .toPandas().sort_values("doc_id"))
-    good = (rows.quality > 0).to_numpy(float)
-    if len(set(good)) < 2:
-        return QualityModel(np.zeros(2 ** TABLE_BITS, np.float32), 0.0, 0.0, 30.0 if good.all() else -30.0)
-    held = np.arange(len(rows)) % 5 == 0
-
-    def stacked(of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        places = [np.frombuffer(p, "<i4") for p in rows.places[of]]
-        return (np.concatenate(places), np.concatenate([np.frombuffer(v, "<f4") for v in rows["values"][of]]),
-                np.array([len(p) for p in places]))
-
-    weights, bias = _fit_logistic(*stacked(~held), good[~held])
-    places, values, counts = stacked(held)
-    total = _sums(weights[places] * values, counts) + bias
-    slope, shift = _calibrate(total, good[held])
-    return QualityModel(weights, bias, float(slope), float(shift))
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        good = (rows.column("quality").to_numpy() > 0).astype(float)
+        if len(set(good.tolist())) < 2:
+            return pa.table({"weights": [b""], "bias": [0.0], "slope": [0.0], "shift": [30.0 if good.all() else -30.0]})
+        held = np.arange(len(good)) % 5 == 0
+
+        def stacked(of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            places, values = (rows.column(c).filter(pa.array(of)).to_pylist() for c in ("places", "values"))
+            return (np.frombuffer(b"".join(places), "<i4"), np.frombuffer(b"".join(values), "<f4"),
+                    np.array([len(p) // 4 for p in places]))
+
+        weights, bias = _fit_logistic(*stacked(~held), good[~held])
+        places, values, counts = stacked(held)
+        slope, shift = _calibrate(_sums(weights[places] * values, counts) + bias, good[held])
+        return pa.table({"weights": [weights.tobytes()], "bias": [bias], "slope": [slope], "shift": [shift]})
+
+    # The chosen labels are few at any size, so they go to the documents, and
+    # the features of these few are fitted in one task.
+    fitted = (docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
+              .mapInArrow(features, "doc_id long, quality int, places binary, values binary")
+              .groupBy().applyInArrow(fit, "weights binary, bias double, slope double, shift double").first())
+    if fitted is None:
+        return QualityModel(np.zeros(2 ** TABLE_BITS, np.float32), 0.0, 0.0, 30.0)
+    weights = np.frombuffer(fitted.weights, np.float32) if fitted.weights else np.zeros(2 ** TABLE_BITS, np.float32)
+    return QualityModel(weights, fitted.bias, fitted.slope, fitted.shift)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
