@@ -8,7 +8,9 @@ fields, impossible days and ISO dates, is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The one accepted form of a report date.
@@ -23,14 +25,15 @@ def parse_report_date(text: str | Column) -> Column:
                   F.try_to_date(F.substring(c, 1, 10), REPORT_DATE_FORMAT))
 
 
-def strict_report_date(text: str | Column, label: str) -> Column:
-    """As :func:`parse_report_date`, but the job fails on non-NULL text that
-    does not parse; the error names the offending value."""
-    c = F.col(text) if isinstance(text, str) else text
-    parsed = parse_report_date(c)
-    return F.when(c.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"unparseable {label}: "), c))
-                  .cast("date")).otherwise(parsed)
+def require_report_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with a check that stops the job on non-NULL text that is no date.
+
+    The check is a filter, so it also runs where later steps need no dates."""
+    for name in columns:
+        text = F.col(name)
+        df = df.where(F.when(text.isNull() | parse_report_date(text).isNotNull(), True).otherwise(
+            F.raise_error(F.concat(F.lit(f"unparseable {name}: "), text)).cast("boolean")))
+    return df
 
 
 def delay_days(reported: Column, occurred: Column) -> Column:

@@ -1,33 +1,18 @@
-"""Ellipsoidal (WGS-84) distance as native Spark column expressions.
+"""Distance on the WGS-84 ellipsoid, for arrays and for Spark columns.
 
-Distances between an incident and a police station are geodesic lengths on
-the WGS-84 ellipsoid, computed with Vincenty's inverse method (Survey Review
-23(176), 1975).  The method is an iteration; here it is unrolled into a fixed
-number of rounds so that it stays a plain column expression that Spark can
-compile with whole-stage code generation.
-
-The arithmetic is written once, as SQL text in small steps, each binding a
-few named values.  Two runners evaluate it:
-
-* :func:`with_geodesic_km` binds every step as columns of a DataFrame (one
-  projection per step, keeping only live values, so the expression does not
-  grow with the rounds and each generated method stays small);
-* :func:`geodesic_km_sql` runs the rounds in one ``aggregate``
-  higher-order function over a struct state, which works inside lambda
-  functions where DataFrame columns cannot be added.
-
-Both runners perform identical operations in identical order, so they give
-bit-identical doubles for the same inputs, which the nearest-station
-operators rely on when they compare distances for equality.
+Lengths come from Vincenty's inverse method (Survey Review 23(176), 1975).  It
+does not settle for points that lie almost opposite each other.  Their shortest
+line crosses any closed curve between them, so it is found as the shortest way
+over a point of such a curve, which is far from opposite to both.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-import re
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # WGS-84 semi-major axis (metres) and flattening.
@@ -35,232 +20,104 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
 
-# Default number of Vincenty rounds.  On lines up to a few thousand km the
-# fifth round moves the result by far less than a micrometre.
-DEFAULT_ROUNDS = 5
-# A result whose last round still moved the longitude on the auxiliary sphere
-# by more than this (radians) has not converged (nearly antipodal points);
-# it is returned as NULL rather than as a wrong length.
-CONVERGENCE_TOLERANCE = 1e-9
-
-# Mean Earth radius (km) used by the cheap spherical distance.
-MEAN_RADIUS_KM = 6371.0088
-# Ratio of the largest to the smallest WGS-84 radius of curvature
-# (6399.59 km / 6335.44 km = 1.01013), rounded up.  A site whose spherical
-# distance exceeds the smallest spherical distance by more than this factor
-# cannot be the ellipsoidal nearest.
-SHORTLIST_FACTOR = 1.011
-
-_RAD = math.pi / 180.0
-_ids = itertools.count()
-
-def _d(x: float) -> str:
-    """A double literal in Spark SQL text."""
-    return f"{float(x)!r}D"
-
-
-_F = _d(WGS84_F)
-_RADS = _d(_RAD)
-_E2 = _d((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-
-# The method as SQL text, in steps.  A step binds new values; it reads the
-# points (lat1, lon1, lat2, lon2) and values bound by earlier steps, so no
-# subexpression is written twice.  Spark SQL double literals carry a D.
-_INIT_STEPS = (
-    {"t1": f"{_d(1 - WGS84_F)} * tan({{lat1}} * {_RADS})",
-     "t2": f"{_d(1 - WGS84_F)} * tan({{lat2}} * {_RADS})",
-     "L": f"({{lon2}} - {{lon1}}) * {_RADS}",
-     "ok": "{lat1} BETWEEN -90D AND 90D AND {lon1} BETWEEN -180D AND 180D"
-           " AND {lat2} BETWEEN -90D AND 90D AND {lon2} BETWEEN -180D AND 180D"},
-    {"cu1": "1D / sqrt(1D + {t1} * {t1})", "cu2": "1D / sqrt(1D + {t2} * {t2})"},
-    {"su1": "{t1} * {cu1}", "su2": "{t2} * {cu2}", "lam": "{L}", "prev": "{L}",
-     "ss": "0D", "cs": "0D", "sig": "0D", "c2a": "0D", "c2m": "0D"},
-)
-# One iteration of Vincenty's inverse method on the auxiliary sphere.
-_ROUND_STEPS = (
-    {"sl": "sin({lam})", "cl": "cos({lam})"},
-    {"ss": "sqrt(({cu2} * {sl}) * ({cu2} * {sl}) + ({cu1} * {su2} - {su1} * {cu2} * {cl})"
-           " * ({cu1} * {su2} - {su1} * {cu2} * {cl}))",
-     "cs": "{su1} * {su2} + {cu1} * {cu2} * {cl}"},
-    {"sig": "atan2({ss}, {cs})",
-     "sa": "CASE WHEN {ss} = 0D THEN 0D ELSE {cu1} * {cu2} * {sl} / {ss} END"},
-    {"c2a": "1D - {sa} * {sa}"},
-    {"c2m": "CASE WHEN {c2a} < 1e-15D THEN 0D ELSE {cs} - 2D * {su1} * {su2} / {c2a} END",
-     "C": f"{_d(WGS84_F / 16)} * {{c2a}} * (4D + {_F} * (4D - 3D * {{c2a}}))"},
-    {"prev": "{lam}",
-     "lam": f"{{L}} + (1D - {{C}}) * {_F} * {{sa}} * ({{sig}} + {{C}} * {{ss}} * ("
-            "{c2m} + {C} * {cs} * (-1D + 2D * {c2m} * {c2m})))"},
-)
-_FINAL_STEPS = (
-    {"u2": f"{{c2a}} * {_E2}"},
-    {"A": "1D + {u2} / 16384D * (4096D + {u2} * (-768D + {u2} * (320D - 175D * {u2})))",
-     "B": "{u2} / 1024D * (256D + {u2} * (-128D + {u2} * (74D - 47D * {u2})))"},
-    {"dsig": "{B} * {ss} * ({c2m} + {B} / 4D * ({cs} * (-1D + 2D * {c2m} * {c2m})"
-             " - {B} / 6D * {c2m} * (-3D + 4D * {ss} * {ss}) * (-3D + 4D * {c2m} * {c2m})))"},
-)
-_RESULT = (f"CASE WHEN {{ok}} AND abs({{lam}} - {{prev}}) <= {_d(CONVERGENCE_TOLERANCE)}"
-           f" THEN {_d(WGS84_B / 1000.0)} * {{A}} * ({{sig}} - {{dsig}}) END")
-_STATE = ("ok", "su1", "cu1", "su2", "cu2", "L", "lam", "prev",
-          "ss", "cs", "sig", "c2a", "c2m")
-
-
-def _steps(rounds: int) -> list[dict[str, str]]:
-    return [*_INIT_STEPS, *(_ROUND_STEPS * rounds), *_FINAL_STEPS]
-
-
-def _reads(template: str) -> set[str]:
-    return set(re.findall(r"\{(\w+)\}", template))
-
-
-def _live_after(steps: list[dict[str, str]]) -> list[set[str]]:
-    """For each step, the bound values that later steps or the result read."""
-    live = _reads(_RESULT)
-    out: list[set[str]] = []
-    for step in reversed(steps):
-        out.append(set(live))
-        live = (live - set(step)) | set().union(*map(_reads, step.values()))
-    return list(reversed(out))
-
-
-def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
-                     out: str, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
-    """Add column ``out``: WGS-84 geodesic length in km between two points.
-
-    The points are SQL expressions (usually column names).  Every step is
-    one projection that keeps only the values later steps read, so each
-    intermediate is computed once and each generated method stays small.
-    NULL when a coordinate is NULL or out of range, or for nearly antipodal
-    points where the iteration has not converged.
-    """
-    prefix = f"__g{next(_ids)}_"
-    steps = _steps(rounds)
-    live = _live_after(steps)
-    base = [f"`{c}`" for c in df.columns]
-    scope = {"lat1": f"({lat1})", "lon1": f"({lon1})",
-             "lat2": f"({lat2})", "lon2": f"({lon2})"}
-    for i, step in enumerate(steps):
-        exprs = {k: v.format(**scope) for k, v in step.items()}
-        bound = {k: scope[k] for k in scope if k not in ("lat1", "lon1", "lat2", "lon2")}
-        bound.update(exprs)
-        keep = {k: v for k, v in bound.items() if k in live[i]}
-        names = {k: f"{prefix}{i}_{k}" for k in keep}
-        df = df.selectExpr(*base, *[f"{v} AS `{names[k]}`" for k, v in keep.items()])
-        scope = {"lat1": "NULL", "lon1": "NULL", "lat2": "NULL", "lon2": "NULL",
-                 **{k: f"`{n}`" for k, n in names.items()}}
-    # The last projection adds an exact zero that Catalyst treats as
-    # non-deterministic.  Filters on the distance then stop here instead of
-    # being pushed through every step, which would inline all steps into one
-    # predicate whose size doubles with each step.
-    return df.selectExpr(*base, f"{_RESULT.format(**scope)} + 0D * spark_partition_id()"
-                                f" AS `{out}`")
-
-
-def geodesic_km_sql(lat1: str, lon1: str, lat2: str, lon2: str,
-                    rounds: int = DEFAULT_ROUNDS) -> str:
-    """The same length as one SQL expression, usable inside lambda functions.
-
-    The rounds run as an ``aggregate`` over a struct state, each step bound
-    by a one-element ``transform``; Spark evaluates it with its interpreter,
-    so it is meant for the few rows that need it, with
-    :func:`with_geodesic_km` as the fast path.  It performs the same
-    operations in the same order, so both give identical doubles.
-    """
-    counter = itertools.count()
-
-    def let(scope: dict[str, str], steps, body) -> str:
-        if not steps:
-            return body(scope)
-        v = f"v{next(counter)}"
-        exprs = {k: t.format(**scope) for k, t in steps[0].items()}
-        packed = ", ".join(f"'{k}', {e}" for k, e in exprs.items())
-        inner = let({**scope, **{k: f"{v}.{k}" for k in exprs}}, steps[1:], body)
-        return f"transform(array(named_struct({packed})), {v} -> {inner})[0]"
-
-    def pack(scope: dict[str, str]) -> str:
-        return "named_struct(" + ", ".join(f"'{k}', {scope[k]}" for k in _STATE) + ")"
-
-    points = {"lat1": f"({lat1})", "lon1": f"({lon1})",
-              "lat2": f"({lat2})", "lon2": f"({lon2})"}
-    init = let(points, list(_INIT_STEPS), pack)
-    state = {k: f"acc.{k}" for k in _STATE}
-    step = let(state, list(_ROUND_STEPS), pack)
-    final = let(state, list(_FINAL_STEPS), lambda s: _RESULT.format(**s))
-    return (f"aggregate(array_repeat(0, {int(rounds)}), {init}, (acc, i) -> {step}, "
-            f"acc -> {final})")
-
-
-def geodesic_km_duckdb(source_sql: str, lat1: str, lon1: str, lat2: str,
-                       lon2: str, out: str, rounds: int = DEFAULT_ROUNDS) -> str:
-    """DuckDB text adding column ``out`` (same steps) to the rows of
-    ``source_sql``, one nested SELECT per step, for checking reports."""
-    def duck(t: str) -> str:
-        return re.sub(r"(?<![\w.])(-?[0-9][0-9.e+-]*)D\b", r"CAST(\1 AS DOUBLE)", t)
-
-    scope = {"lat1": lat1, "lon1": lon1, "lat2": lat2, "lon2": lon2}
-    sql = source_sql
-    for i, step in enumerate(_steps(rounds)):
-        exprs = {k: duck(v).format(**scope) for k, v in step.items()}
-        cols = ", ".join(f"{e} AS g{i}_{k}" for k, e in exprs.items())
-        sql = f"SELECT *, {cols} FROM ({sql})"
-        scope.update({k: f"g{i}_{k}" for k in exprs})
-    return f"SELECT *, {duck(_RESULT).format(**scope)} AS {out} FROM ({sql})"
-
-
-def spherical_km(lat1: Column, lon1: Column, lat2: float | Column,
-                 lon2: float | Column) -> Column:
-    """Great-circle (haversine) distance on the mean sphere, in km.
-
-    Cheap and close enough to shortlist candidate sites before the exact
-    ellipsoidal length is computed.  Literal site coordinates fold to
-    constants at planning time.
-    """
-    p1 = lat1 * _RAD
-    p2 = _c_or_lit(lat2) * _RAD
-    dl = (_c_or_lit(lon2) - lon1) * _RAD
-    h = (F.pow(F.sin((p2 - p1) / 2), 2)
-         + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2))
-    return F.lit(2 * MEAN_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-
-
-def _c_or_lit(x: float | Column) -> Column:
-    return x if isinstance(x, Column) else F.lit(float(x))
-
+# Largest by smallest radius of curvature (a / (1 - f) by b * (1 - f)), rounded
+# up.  A length on the ellipsoid lies between these radii times the angle between
+# the two points' verticals, so a point whose angle exceeds the smallest angle by
+# more than this factor is never the nearest.
+CURVATURE_RATIO = 1.0102
 
-def _c(x: str | Column) -> Column:
-    return F.col(x) if isinstance(x, str) else x
+ROUNDS = 20
+SETTLED = 1e-14  # radians of longitude on the auxiliary sphere
+FAR_AT_ONCE = 1_000
 
 
-def python_geodesic_km(lat1: float, lon1: float, lat2: float, lon2: float,
-                       rounds: int = 200) -> float | None:
-    """Plain-Python Vincenty iterated to convergence, to check the columns."""
+def _vincenty(lat1, lon1, lat2, lon2) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths in km, and which of them have settled."""
     f = WGS84_F
-    u1 = math.atan((1 - f) * math.tan(math.radians(lat1)))
-    u2 = math.atan((1 - f) * math.tan(math.radians(lat2)))
-    su1, cu1, su2, cu2 = math.sin(u1), math.cos(u1), math.sin(u2), math.cos(u2)
-    big_l = math.radians(lon2 - lon1)
-    lam = big_l
-    for _ in range(rounds):
-        sl, cl = math.sin(lam), math.cos(lam)
-        ss = math.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
-        if ss == 0:
-            return 0.0
-        cs = su1 * su2 + cu1 * cu2 * cl
-        sig = math.atan2(ss, cs)
-        sa = cu1 * cu2 * sl / ss
+    u1, u2 = (np.arctan((1 - f) * np.tan(np.radians(lat))) for lat in (lat1, lat2))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    turn = np.asarray(lon2 - lon1)
+    turn = np.radians(turn - 360 * np.round(turn / 360))
+    lam = turn
+    for _ in range(ROUNDS):
+        across, along = cu2 * np.sin(lam), cu1 * su2 - su1 * cu2 * np.cos(lam)
+        ss, cs = np.hypot(across, along), su1 * su2 + cu1 * cu2 * np.cos(lam)
+        sigma = np.arctan2(ss, cs)
+        sa = np.divide(cu1 * across, ss, out=np.zeros_like(ss), where=ss > 0)
         c2a = 1 - sa * sa
-        c2m = cs - 2 * su1 * su2 / c2a if c2a >= 1e-15 else 0.0
+        level = c2a < 1e-15  # both points on the equator
+        c2m = np.where(level, 0.0, cs - 2 * su1 * su2 / np.where(level, 1.0, c2a))
         c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
-        prev = lam
-        lam = big_l + (1 - c) * f * sa * (
-            sig + c * ss * (c2m + c * cs * (-1 + 2 * c2m * c2m)))
-        if abs(lam - prev) < 1e-13:
+        after = turn + (1 - c) * f * sa * (sigma + c * ss * (c2m + c * cs * (2 * c2m * c2m - 1)))
+        settled = np.abs(after - lam) <= SETTLED
+        # Settled points stay, so their lengths don't depend on the others.
+        lam = np.where(settled, lam, after)
+        if settled.all():
             break
-    else:
-        return None
-    u_2 = c2a * (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
-    a_ = 1 + u_2 / 16384 * (4096 + u_2 * (-768 + u_2 * (320 - 175 * u_2)))
-    b_ = u_2 / 1024 * (256 + u_2 * (-128 + u_2 * (74 - 47 * u_2)))
-    ds = b_ * ss * (c2m + b_ / 4 * (
-        cs * (-1 + 2 * c2m * c2m)
-        - b_ / 6 * c2m * (-3 + 4 * ss * ss) * (-3 + 4 * c2m * c2m)))
-    return WGS84_B * a_ * (sig - ds) / 1000.0
+    u = c2a * (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
+    a = 1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u)))
+    b = u / 1024 * (256 + u * (-128 + u * (74 - 47 * u)))
+    change = b * ss * (c2m + b / 4 * (cs * (2 * c2m * c2m - 1)
+                                      - b / 6 * c2m * (4 * ss * ss - 3) * (4 * c2m * c2m - 3)))
+    return WGS84_B / 1000 * a * (sigma - change), settled & (np.abs(lam) <= math.pi)
+
+
+def unit_vectors(lat, lon) -> np.ndarray:
+    """Verticals at the points, as rows x, y, z."""
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def _over_a_point_between(lat1, lon1, lat2, lon2) -> np.ndarray:
+    """Lengths in km between points almost opposite each other: the least sum of
+    two lengths over a point of the circle a quarter turn from the first."""
+    start = unit_vectors(lat1, lon1)
+    side = unit_vectors(np.zeros_like(lon1), lon1 + 90)
+    up = np.cross(start, side, axis=0)
+
+    def way(turns: np.ndarray) -> np.ndarray:
+        x, y, z = side[..., None] * np.cos(turns) + up[..., None] * np.sin(turns)
+        lat, lon = np.degrees(np.arcsin(np.clip(z, -1, 1))), np.degrees(np.arctan2(y, x))
+        return _vincenty(lat1[:, None], lon1[:, None], lat, lon)[0] + _vincenty(lat, lon, lat2[:, None], lon2[:, None])[0]
+
+    best, width = np.full(len(lat1), math.pi), math.pi
+    steps = np.linspace(-1, 1, 65)
+    while width > 1e-8:
+        turns = best[:, None] + width * steps
+        found = way(turns)
+        best = turns[np.arange(len(best)), found.argmin(axis=1)]
+        width *= 4 / len(steps)
+    return found.min(axis=1)
+
+
+def geodesic_km(lat1, lon1, lat2, lon2) -> np.ndarray:
+    """Lengths in km between points in degrees, to the micrometre.
+
+    Rounding makes equal distances equal numbers, so ties can be told by
+    comparing them.  NaN where a coordinate is missing or out of range."""
+    points = [np.asarray(x, np.float64) for x in np.broadcast_arrays(lat1, lon1, lat2, lon2)]
+    usable = np.logical_and.reduce([np.abs(x) <= most for x, most in zip(points, (90, 180, 90, 180))])
+    points = [x[usable] for x in points]
+    km, settled = _vincenty(*points)
+    far = np.flatnonzero(~settled)
+    for i in range(0, len(far), FAR_AT_ONCE):
+        part = far[i:i + FAR_AT_ONCE]
+        km[part] = _over_a_point_between(*(x[part] for x in points))
+    out = np.full(usable.shape, np.nan)
+    out[usable] = np.round(km, 9)
+    return out
+
+
+def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """:func:`geodesic_km` of four columns; NULL instead of NaN."""
+    @F.pandas_udf("double")
+    def distance(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
+        return pd.Series(geodesic_km(a, b, c, d))
+
+    return distance(lat1, lon1, lat2, lon2)
+
+
+def in_range(lat: str, lon: str) -> Column:
+    """Whether a point has a distance to others.  Unlike a test of the distance
+    itself, this filter reaches the scan."""
+    return F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)

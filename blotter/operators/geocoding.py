@@ -59,9 +59,3 @@ def counts_by_point(df: DataFrame, keys: Sequence[str] = (),
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(expr).alias(name) for name, expr in (sums or {}).items()]
     return df.groupBy(*POINT, *keys).agg(*aggs)
-
-
-def zip_counts(point_counts: DataFrame, zips: DataFrame, keys: Sequence[str] = (),
-               strategy: str | None = None) -> DataFrame:
-    """Join per-point counts to their ZIPs (fan-out kept), keeping keys."""
-    return point_counts.join(with_strategy(zips, strategy), POINT)

@@ -1,9 +1,8 @@
-"""Join strategies and size-checked broadcasts."""
+"""Join strategies by name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Caller-facing strategy names and the Spark join hints they map to.
 JOIN_HINTS = {
@@ -14,9 +13,6 @@ JOIN_HINTS = {
     "nested_loop": "shuffle_replicate_nl",
 }
 
-# Lookups at most this many rows are broadcast explicitly.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def with_strategy(df: DataFrame, strategy: str | None) -> DataFrame:
     """``df`` hinted so that a join with it uses ``strategy``."""
@@ -26,11 +22,3 @@ def with_strategy(df: DataFrame, strategy: str | None) -> DataFrame:
                          f"choose one of {', '.join(JOIN_HINTS)}")
     hint = JOIN_HINTS[key]
     return df.hint(hint) if hint else df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small.
-
-    Larger inputs are returned unmarked, so the planner shuffles them (and
-    adaptive execution may still broadcast them at run time)."""
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -1,176 +1,116 @@
-"""Nearest site by ellipsoidal distance, without a join or a shuffle.
-
-Police stations are a small lookup table.  Its size is checked, then its rows
-are bound into the plan as constants, so every incident row finds its nearest
-station on the executor that reads it: no exchange, no pairing of rows.
-
-Per row:
-
-1. the cheap spherical distance to every site location (constants fold at
-   planning time);
-2. the shortlist: locations whose spherical distance is within
-   ``SHORTLIST_FACTOR`` of the smallest; no other location can be nearest on
-   the ellipsoid;
-3. a single candidate (the usual case) gets its exact length from the
-   staged, code-generated Vincenty projection; rows with several candidates
-   get exact lengths for each from the interpreted form of the same formula,
-   which is evaluated only for those rows.
-
-Sites at identical coordinates share one location, so equidistant stations
-are reported together.  Ties between locations go to the lowest site id.
+"""Nearest sites by ellipsoidal distance, without a join or a shuffle.
+
+Sites are a small lookup, such as police stations, that travels to the tasks
+with the function.  Each batch of rows is compared with the sites chunk by chunk:
+the angle between two points rules out most sites, and exact lengths are computed
+for those that may still be nearest.
 """
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geodesy import (
-    DEFAULT_ROUNDS, SHORTLIST_FACTOR, geodesic_km_sql, spherical_km,
-    with_geodesic_km,
-)
-
-# Sites bound as one column expression each; above this the sites travel as
-# one constant array and the spherical distances run in a lambda function.
-MAX_UNROLLED_SITES = 64
-# Largest site table accepted at all: it is bound into the plan, so its size
-# must stay small next to executor memory (100k sites is about 3 MB).
-MAX_SITES = 100_000
-# Absolute slack (km) added to the shortlist bound against rounding.
-_SLACK_KM = 1e-9
+from blotter.functions.geodesy import CURVATURE_RATIO, WGS84_B, WGS84_F, geodesic_km, in_range, unit_vectors
 
-_ids = itertools.count()
+SITES_AT_ONCE = 256
+# Smallest radius of curvature in km.
+LEAST_RADIUS_KM = WGS84_B * (1 - WGS84_F) / 1000
 
 
 @dataclass(frozen=True)
-class SiteLocation:
-    lat: float
-    lon: float
-    ids: tuple[int, ...]
-
-
-def collect_site_locations(sites: DataFrame, site_id: str = "station_id",
-                           site_lat: str = "station_lat",
-                           site_lon: str = "station_lon",
-                           max_sites: int = MAX_SITES) -> list[SiteLocation]:
-    """Fetch the site table after checking that it is small.
-
-    Sites with a NULL coordinate or id can never be nearest and are skipped.
-    Locations are ordered by their lowest site id, which is the tie order.
-    """
-    usable = sites.where(F.col(site_id).isNotNull() & F.col(site_lat).isNotNull()
-                         & F.col(site_lon).isNotNull())
-    n = usable.count()
-    if n > max_sites:
-        raise ValueError(
-            f"site table has {n} rows, more than the {max_sites} that can be "
-            "bound into a plan; pre-filter the sites by region")
-    grouped: dict[tuple[float, float], list[int]] = {}
-    for r in usable.select(site_id, site_lat, site_lon).collect():
-        grouped.setdefault((float(r[1]), float(r[2])), []).append(int(r[0]))
-    locs = [SiteLocation(lat, lon, tuple(sorted(ids)))
-            for (lat, lon), ids in grouped.items()]
-    return sorted(locs, key=lambda s: s.ids[0])
-
-
-def with_nearest_site(df: DataFrame, locations: list[SiteLocation],
-                      lat: str = "lat", lon: str = "lon",
-                      out_km: str = "nearest_km", out_id: str = "nearest_site_id",
-                      out_ids: str | None = None,
-                      rounds: int = DEFAULT_ROUNDS) -> DataFrame:
-    """Add the nearest site's id and its geodesic distance in km.
-
-    ``out_id`` is the nearest site with ties to the lowest id; ``out_ids``
-    (optional) is the sorted array of every site at exactly the least
-    distance.  Both are NULL, with ``out_km``, when the point has no valid
-    distance to any site.
-    """
-    p = f"__n{next(_ids)}_"
-    plat, plon = F.col(lat), F.col(lon)
-    if not locations:
-        df = df.withColumns({out_km: F.lit(None).cast("double"),
-                             out_id: F.lit(None).cast("int")})
-        if out_ids:
-            df = df.withColumn(out_ids, F.lit(None).cast("array<int>"))
-        return df
-
-    site_struct = [
-        F.struct(F.lit(s.lat).alias("lat"), F.lit(s.lon).alias("lon"),
-                 F.array(*[F.lit(i) for i in s.ids]).alias("ids"))
-        for s in locations
-    ]
-    if len(locations) <= MAX_UNROLLED_SITES:
-        h = [spherical_km(plat, plon, s.lat, s.lon) for s in locations]
-        df = df.withColumns({f"{p}h{j}": e for j, e in enumerate(h)})
-        hcols = [F.col(f"{p}h{j}") for j in range(len(locations))]
-        hmin = F.least(*hcols) if len(hcols) > 1 else hcols[0]
-        df = df.withColumn(f"{p}hmin", hmin)
-        thr = F.col(f"{p}hmin") * SHORTLIST_FACTOR + _SLACK_KM
-        n_cand = sum((F.when(c <= thr, 1).otherwise(0) for c in hcols), F.lit(0))
-        best = F.lit(None).cast("struct<lat:double,lon:double,ids:array<int>>")
-        for j in reversed(range(len(locations))):
-            best = F.when(hcols[j] == F.col(f"{p}hmin"), site_struct[j]).otherwise(best)
-        cands = F.filter(
-            F.array(*[F.when(c <= thr, s) for c, s in zip(hcols, site_struct)]),
-            lambda x: x.isNotNull())
-        df = df.withColumns({f"{p}n": n_cand, f"{p}best": best, f"{p}cands": cands})
-        df = df.drop(*[f"{p}h{j}" for j in range(len(locations))])
-    else:
-        arr = F.array(*site_struct)
-        with_h = F.transform(arr, lambda s: F.struct(
-            s["lat"].alias("lat"), s["lon"].alias("lon"), s["ids"].alias("ids"),
-            spherical_km(plat, plon, s["lat"], s["lon"]).alias("h")))
-        df = df.withColumn(f"{p}all", with_h)
-        df = df.withColumn(f"{p}hmin", F.array_min(F.transform(F.col(f"{p}all"),
-                                                              lambda s: s["h"])))
-        thr = F.col(f"{p}hmin") * SHORTLIST_FACTOR + _SLACK_KM
-        shortlisted = F.filter(F.col(f"{p}all"), lambda s: s["h"] <= thr)
-        df = df.withColumn(f"{p}cands", F.transform(shortlisted, lambda s: F.struct(
-            s["lat"].alias("lat"), s["lon"].alias("lon"), s["ids"].alias("ids"))))
-        df = df.withColumns({
-            f"{p}n": F.size(F.col(f"{p}cands")),
-            f"{p}best": F.filter(F.col(f"{p}all"),
-                                 lambda s: s["h"] == F.col(f"{p}hmin"))[0],
-        }).drop(f"{p}all")
-
-    best = F.col(f"{p}best")
-    df = with_geodesic_km(df, f"`{lat}`", f"`{lon}`", f"`{p}best`.lat",
-                          f"`{p}best`.lon", f"{p}v1", rounds)
-    multi = F.col(f"{p}n") > 1
-    scored = F.expr(
-        f"transform(`{p}cands`, c -> named_struct('km', "
-        f"{geodesic_km_sql(f'`{lat}`', f'`{lon}`', 'c.lat', 'c.lon', rounds)}, "
-        "'ids', c.ids))")
-    df = df.withColumn(f"{p}scored", F.when(multi, scored))
-    sc = F.col(f"{p}scored")
-    multi_km = F.array_min(F.transform(sc, lambda x: x["km"]))
-    df = df.withColumn(out_km, F.when(multi, multi_km).otherwise(F.col(f"{p}v1")))
-    km = F.col(out_km)
-    tie_ids = F.array_sort(F.flatten(F.transform(
-        F.filter(sc, lambda x: x["km"] == km), lambda x: x["ids"])))
-    ids = F.when(km.isNull(), F.lit(None).cast("array<int>")).when(
-        multi, tie_ids).otherwise(best["ids"])
-    df = df.withColumn(f"{p}ids", ids)
-    df = df.withColumn(out_id, F.col(f"{p}ids")[0])
+class Sites:
+    """Sites in the order of their ids, which is the order of ties."""
+    ids: np.ndarray
+    lat: np.ndarray
+    lon: np.ndarray
+
+
+def collect_sites(sites: DataFrame, site_id: str = "station_id", site_lat: str = "station_lat",
+                  site_lon: str = "station_lon") -> Sites:
+    """Fetch a lookup of sites; those without an id or a valid point are left out."""
+    rows = (sites.where(F.col(site_id).isNotNull() & in_range(site_lat, site_lon))
+            .select(F.col(site_id).cast("int"), F.col(site_lat).cast("double"), F.col(site_lon).cast("double"))
+            .toPandas().sort_values(site_id, kind="stable"))
+    return Sites(*(rows[c].to_numpy() for c in (site_id, site_lat, site_lon)))
+
+
+def _chords(points: np.ndarray, sites: Sites, part: slice) -> np.ndarray:
+    """Straight distances on the unit sphere, one row a point."""
+    other = unit_vectors(sites.lat[part], sites.lon[part])
+    return np.sqrt(sum((p[:, None] - s) ** 2 for p, s in zip(points, other)))
+
+
+def _chord(angle):
+    return 2 * np.sin(np.minimum(angle, np.pi) / 2)
+
+
+def _parts(sites: Sites) -> list[slice]:
+    return [slice(i, i + SITES_AT_ONCE) for i in range(0, len(sites.ids), SITES_AT_ONCE)]
+
+
+def _lists(rows: np.ndarray, values: np.ndarray, n: int) -> list[np.ndarray]:
+    """Values by row, for rows in ascending order."""
+    return np.split(values, np.searchsorted(rows, np.arange(1, n))) if n else []
+
+
+def nearest_of(lat: np.ndarray, lon: np.ndarray, sites: Sites) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each point its distance in km to the nearest site (NaN without one)
+    and the ids of all sites at that distance."""
+    points, least = unit_vectors(lat, lon), np.full(len(lat), 2.0)
+    pairs = [(np.zeros(0, np.int64),) * 2]
+    for part in _parts(sites):
+        chords = _chords(points, sites, part)
+        least = np.fmin(least, chords.min(axis=1))
+        most = _chord(2 * np.arcsin(np.minimum(least / 2, 1)) * CURVATURE_RATIO) + 1e-12
+        row, site = np.nonzero(chords <= most[:, None])
+        pairs.append((row, site + part.start))
+    row, site = (np.concatenate(x) for x in zip(*pairs))
+    order = np.lexsort((site, row))
+    row, site = row[order], site[order]
+    km = geodesic_km(lat[row], lon[row], sites.lat[site], sites.lon[site])
+    best = np.full(len(lat), np.nan)
+    np.fmin.at(best, row, km)
+    tied = km == best[row]
+    return best, _lists(row[tied], sites.ids[site[tied]], len(lat))
+
+
+def with_nearest_site(df: DataFrame, sites: Sites, lat: str = "lat", lon: str = "lon", out_km: str = "nearest_km",
+                      out_id: str = "nearest_site_id", out_ids: str | None = None) -> DataFrame:
+    """Add the distance to the nearest site and its id, ties to the lowest.
+
+    ``out_ids`` (optional) lists every site at that distance.  Distance and id
+    are NULL without sites and for points that are missing or out of range."""
+    @F.pandas_udf("km double, ids array<int>")
+    def nearest(lats: pd.Series, lons: pd.Series) -> pd.DataFrame:
+        km, ids = nearest_of(lats.to_numpy(np.float64), lons.to_numpy(np.float64), sites)
+        return pd.DataFrame({"km": km, "ids": ids})
+
+    found = df.withColumn("_nearest", nearest(F.col(lat).cast("double"), F.col(lon).cast("double")))
+    added = {out_km: F.col("_nearest.km"), out_id: F.get("_nearest.ids", F.lit(0))}
     if out_ids:
-        df = df.withColumn(out_ids, F.col(f"{p}ids"))
-    return df.drop(*[c for c in df.columns if c.startswith(p)])
-
-
-def nearest_site(df: DataFrame, sites: DataFrame, **kwargs) -> DataFrame:
-    """:func:`with_nearest_site` with the sites read from a (small) table."""
-    site_cols = {k: kwargs.pop(k) for k in ("site_id", "site_lat", "site_lon")
-                 if k in kwargs}
-    return with_nearest_site(df, collect_site_locations(sites, **site_cols), **kwargs)
-
-
-def site_shortlist_bound(lat: Column, lon: Column,
-                         locations: list[SiteLocation]) -> Column:
-    """Spherical distance bound for the pairing join: any site farther than
-    this (spherical km) from the point cannot be its nearest."""
-    h = [spherical_km(lat, lon, s.lat, s.lon) for s in locations]
-    hmin = F.least(*h) if len(h) > 1 else h[0]
-    return hmin * SHORTLIST_FACTOR + _SLACK_KM
+        added[out_ids] = F.col("_nearest.ids")
+    return found.withColumns(added).drop("_nearest")
+
+
+def sites_within(lat: str, lon: str, sites: Sites, radius_km: float) -> Column:
+    """The ids of all sites at most ``radius_km`` from a point."""
+    @F.pandas_udf("array<int>")
+    def within(lats: pd.Series, lons: pd.Series) -> pd.Series:
+        a, b = lats.to_numpy(np.float64), lons.to_numpy(np.float64)
+        points, most = unit_vectors(a, b), _chord(radius_km / LEAST_RADIUS_KM) + 1e-12
+        pairs = [(np.zeros(0, np.int64),) * 2]
+        for part in _parts(sites):
+            row, site = np.nonzero(_chords(points, sites, part) <= most)
+            pairs.append((row, site + part.start))
+        row, site = (np.concatenate(x) for x in zip(*pairs))
+        near = geodesic_km(a[row], b[row], sites.lat[site], sites.lon[site]) <= radius_km
+        row, site = row[near], site[near]
+        order = np.argsort(row, kind="stable")
+        return pd.Series(_lists(row[order], sites.ids[site[order]], len(a)), dtype=object)
+
+    return within(F.col(lat).cast("double"), F.col(lon).cast("double"))

@@ -35,8 +35,3 @@ def top_k_per_group(df: DataFrame, partition: Sequence[str], order: Order,
 def top_k(df: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` (a sorted take, not a full sort)."""
     return df.orderBy(*sort_columns(order)).limit(k)
-
-
-def bottom_k(df: DataFrame, order: Order, k: int) -> DataFrame:
-    """The last ``k`` rows in ``order``: the first k of the reversed order."""
-    return top_k(df, [(c, not up) for c, up in order], k)

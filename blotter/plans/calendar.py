@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import (
     REPORT_DATE_FORMAT, REPORT_DATE_REGEX, delay_days, iso_weekday,
-    month_index, strict_report_date,
+    month_index, require_report_dates,
 )
 from blotter.operators.ranking import top_k_per_group
 from blotter.plans.common import (
@@ -235,13 +235,10 @@ def parse_incident_dates(spark: SparkSession, data_dir: str,
 
     With ``strict`` the job fails on the first non-NULL date text that does
     not have the exact midnight form."""
+    rows = incidents(spark, data_dir)
     if strict:
-        occ = strict_report_date("date_occ", "date_occ")
-        rep = strict_report_date("date_rptd", "date_rptd")
-    else:
-        occ, rep = occurred_on(), reported_on()
-    return (incidents(spark, data_dir)
-            .select("dr_no", occ.alias("occurred_on"), rep.alias("reported_on"))
+        rows = require_report_dates(rows, ["date_occ", "date_rptd"])
+    return (rows.select("dr_no", occurred_on().alias("occurred_on"), reported_on().alias("reported_on"))
             .withColumn("report_delay_days",
                         delay_days(F.col("reported_on"), F.col("occurred_on"))))
 

@@ -1,67 +1,29 @@
 """How far incidents are from police stations.
 
-Stations are a small lookup (21 rows).  Its size is checked before it is
-broadcast (assigned-station joins) or bound into the plan as constants
-(nearest station, see :mod:`blotter.operators.nearest`), so the incident
-table is never shuffled to pair rows with stations.  The only large shuffle
-is on the report number, where a report's several rows must share one
-minimum; report numbers are nearly unique, so it carries no skew.  Reports
-that only count per station or per area aggregate incidents per point
-first, so the busiest points are measured once.
+Stations are a small lookup (21 rows).  It is joined by area (assigned station)
+or travels with the function that finds the nearest one (see
+:mod:`blotter.operators.nearest`), so the incident table is never shuffled to
+pair rows with stations.  The only large shuffle is on the report number, where a
+report's several rows must share one minimum; report numbers are nearly unique,
+so it carries no skew.  Reports that only count per station or per area aggregate
+incidents per point first, so the busiest points are measured once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.codes import is_firearm, is_located
-from blotter.functions.geodesy import (
-    SHORTLIST_FACTOR, geodesic_km_duckdb, spherical_km, with_geodesic_km,
-)
-from blotter.operators.joins import broadcast_if_small, with_strategy
-from blotter.operators.nearest import (
-    SiteLocation, collect_site_locations, site_shortlist_bound, with_nearest_site,
-)
-from blotter.plans.common import DUCKDB_FIREARM, DUCKDB_OCCURRED, occurred_on
+from blotter.functions.codes import has_known_point, is_firearm, is_located
+from blotter.functions.geodesy import distance_km, in_range
+from blotter.operators.joins import with_strategy
+from blotter.operators.nearest import collect_sites, sites_within, with_nearest_site
+from blotter.plans.common import occurred_on
 from blotter.sources.tables import incidents, stations
 
 STATION_COLUMNS = ["station_id", "division", "area_id", "station_lat", "station_lon"]
 
 
-@dataclass(frozen=True)
-class StationSet:
-    """The station table fetched once (after a size check) for a job."""
-    locations: list[SiteLocation]
-    division: dict[int, str]
-    area: dict[int, int]
-
-    def division_of(self, station_id: Column) -> Column:
-        return _lookup(self.division, station_id, "string")
-
-    def area_of(self, station_id: Column) -> Column:
-        return _lookup(self.area, station_id, "int")
-
-
-def _lookup(mapping: dict, key: Column, dtype: str) -> Column:
-    if not mapping:
-        return F.lit(None).cast(dtype)
-    pairs = [x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))]
-    return F.element_at(F.create_map(*pairs), key).cast(dtype)
-
-
-def station_set(spark: SparkSession, data_dir: str) -> StationSet:
-    st = stations(spark, data_dir)
-    locations = collect_site_locations(st)
-    ids = {i for loc in locations for i in loc.ids}
-    rows = [r for r in st.select("station_id", "division", "area_id").collect()
-            if r.station_id in ids]
-    return StationSet(locations, {r.station_id: r.division for r in rows},
-                      {r.station_id: r.area_id for r in rows})
-
-
 def _weapon_filter(kind: str) -> Column:
     if kind == "firearm":
         return is_firearm("weapon_used_cd")
@@ -76,17 +38,14 @@ def assigned_rows(spark: SparkSession, data_dir: str, weapon: str = "all",
                   strategy: str | None = None) -> DataFrame:
     """Located incidents joined to their own area's station, with distance.
 
-    Without a strategy the station table is broadcast after a row count;
-    with one, the join uses that strategy."""
+    With a strategy, the join uses it; otherwise Spark chooses by size."""
     occ = occurred_on()
     rows = (incidents(spark, data_dir)
             .where(is_located("lat") & _weapon_filter(weapon))
             .select("dr_no", "area", "lat", "lon", F.year(occ).alias("year")))
-    st = stations(spark, data_dir).select(*STATION_COLUMNS)
-    st = broadcast_if_small(st) if strategy is None else with_strategy(st, strategy)
-    joined = rows.join(st, rows.area == st.area_id)
-    return with_geodesic_km(joined, "lat", "lon", "station_lat", "station_lon",
-                            "distance_km")
+    st = with_strategy(stations(spark, data_dir).select(*STATION_COLUMNS), strategy)
+    return (rows.join(st, rows.area == st.area_id)
+            .withColumn("distance_km", distance_km("lat", "lon", "station_lat", "station_lon")))
 
 
 def _mean_by(df: DataFrame, key: str, km: str) -> DataFrame:
@@ -136,211 +95,135 @@ def assigned_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  "division", "distance_km")
 
 
-_STATIONS_DUCK = ("SELECT station_id, division, area_id, station_lat, station_lon "
-                  "FROM stations")
-
+# ---------------------------------------------------------------- nearest
 
-def _assigned_duck(weapon_sql: str) -> str:
-    src = (f"SELECT i.dr_no, i.area, CAST(year({DUCKDB_OCCURRED}) AS INTEGER) AS year, "
-           f"i.lat, i.lon, s.station_id, s.division, s.station_lat, s.station_lon "
-           f"FROM incidents i JOIN ({_STATIONS_DUCK}) s ON s.area_id = i.area "
-           f"WHERE i.lat IS NOT NULL AND i.lat <> 0 AND {weapon_sql}")
-    return geodesic_km_duckdb(src, "lat", "lon", "station_lat", "station_lon",
-                              "distance_km")
+def with_nearest_station(df: DataFrame, station_table: DataFrame, ties: bool = False) -> DataFrame:
+    """Add nearest_km, station_id, division and area_id of the nearest station.
 
+    Rows whose point is missing or out of range are left out, and so are all
+    rows where there are no stations.  With ``ties``, each of several equally
+    near stations gives a row."""
+    sites = collect_sites(station_table)
+    if not len(sites.ids):
+        df = df.where(F.lit(False))
+    near = with_nearest_site(df.where(in_range("lat", "lon")), sites, out_id="station_id",
+                             out_ids="tie_ids" if ties else None)
+    if ties:
+        near = near.withColumn("station_id", F.explode_outer("tie_ids")).drop("tie_ids")
+    # Every id is in the table; a left join adds no filter on the computed id.
+    return near.join(station_table.select("station_id", "division", "area_id"), "station_id", "left")
 
-# DuckDB oracles: assigned-station distances.
-ASSIGNED_STATION_DISTANCE_SQL = (
-    f"SELECT dr_no, area, station_id, division, distance_km FROM ({_assigned_duck('TRUE')})")
-ASSIGNED_DISTANCE_BY_YEAR_SQL = f"""
-SELECT year, AVG(distance_km) AS avg_distance_km, COUNT(*) AS incident_count
-FROM ({_assigned_duck(DUCKDB_FIREARM)})
-WHERE year IS NOT NULL AND distance_km IS NOT NULL GROUP BY year ORDER BY year
-"""
-ASSIGNED_DISTANCE_BY_DIVISION_SQL = f"""
-SELECT division, AVG(distance_km) AS avg_distance_km, COUNT(*) AS incident_count
-FROM ({_assigned_duck('weapon_used_cd IS NOT NULL')})
-WHERE division IS NOT NULL AND distance_km IS NOT NULL GROUP BY division ORDER BY 3 DESC
-"""
-ASSIGNED_DISTANCE_HINTED_SQL = f"""
-SELECT 'year' AS grouping, CAST(year AS VARCHAR) AS group_value, avg_distance_km, incident_count
-FROM ({ASSIGNED_DISTANCE_BY_YEAR_SQL})
-UNION ALL
-SELECT 'division', division, avg_distance_km, incident_count FROM ({ASSIGNED_DISTANCE_BY_DIVISION_SQL})
-"""
 
+def located_rows(spark: SparkSession, data_dir: str, weapon: str = "all") -> DataFrame:
+    return (incidents(spark, data_dir).where(is_located("lat") & _weapon_filter(weapon))
+            .select("dr_no", "area", "lat", "lon", F.year(occurred_on()).alias("year")))
 
-# ---------------------------------------------------------------- nearest
-
-def nearest_rows(spark: SparkSession, data_dir: str, weapon: str = "all",
-                 stations_: StationSet | None = None, ties: bool = False) -> DataFrame:
-    """Located incident rows with their nearest station and its distance
-    (``tie_ids``: every station at that exact distance, when asked)."""
-    st = stations_ or station_set(spark, data_dir)
-    occ = occurred_on()
-    rows = (incidents(spark, data_dir)
-            .where(is_located("lat") & _weapon_filter(weapon))
-            .select("dr_no", "area", "lat", "lon", "weapon_used_cd",
-                    F.year(occ).alias("year")))
-    return with_nearest_site(rows, st.locations, out_km="nearest_km",
-                             out_id="station_id", out_ids="tie_ids" if ties else None)
 
-
-def _report_minimum(df: DataFrame, km: str = "nearest_km") -> DataFrame:
+def _report_minimum(df: DataFrame) -> DataFrame:
     """Each row with ``m``: the least distance over all rows of its report."""
-    return df.withColumn("m", F.min(km).over(Window.partitionBy("dr_no")))
+    return df.withColumn("m", F.min("nearest_km").over(Window.partitionBy("dr_no")))
 
 
 def nearest_distance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean distance of located firearm incidents to the nearest station, per
     year; every row of a report counts with the report's minimum."""
-    rows = _report_minimum(nearest_rows(spark, data_dir, "firearm"))
-    return _mean_by(rows, "year", "m").orderBy("year")
+    rows = with_nearest_site(located_rows(spark, data_dir, "firearm"), collect_sites(stations(spark, data_dir)))
+    return _mean_by(_report_minimum(rows), "year", "m").orderBy("year")
+
+
+def _mean_by_division(entries: DataFrame) -> DataFrame:
+    return (_mean_by(entries, "division", "m")
+            .orderBy(F.col("incident_count").desc(), "division"))
 
 
 def nearest_distance_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean distance of located weapon incidents to the nearest station, per
     nearest station's division; equidistant stations each count."""
-    st = station_set(spark, data_dir)
-    rows = _report_minimum(nearest_rows(spark, data_dir, "any", st, ties=True))
-    entries = (rows.where(F.col("nearest_km") == F.col("m"))
-                   .select("m", F.explode("tie_ids").alias("sid"))
-                   .select("m", st.division_of(F.col("sid")).alias("division")))
-    return (_mean_by(entries, "division", "m")
-            .orderBy(F.col("incident_count").desc(), "division"))
+    rows = with_nearest_station(located_rows(spark, data_dir, "any"), stations(spark, data_dir), ties=True)
+    return _mean_by_division(_report_minimum(rows).where("nearest_km = m"))
 
 
-def _paired_rows(spark: SparkSession, data_dir: str, weapon: str,
-                 strategy: str) -> DataFrame:
-    """(row, station) pairs that can be nearest, joined with ``strategy``.
+def _paired_rows(spark: SparkSession, data_dir: str, weapon: str, strategy: str) -> DataFrame:
+    """Incident rows joined by ``strategy`` with each of their nearest stations."""
+    table = stations(spark, data_dir)
+    rows = with_nearest_site(located_rows(spark, data_dir, weapon), collect_sites(table), out_ids="tie_ids")
+    table = with_strategy(table.select("station_id", "division"), strategy)
+    return rows.join(table, F.array_contains("tie_ids", F.col("station_id")))
 
-    The join condition keeps stations within the spherical shortlist bound
-    of each row, so a row meets about one station rather than all of them."""
-    st = station_set(spark, data_dir)
-    occ = occurred_on()
-    rows = (incidents(spark, data_dir)
-            .where(is_located("lat") & _weapon_filter(weapon))
-            .select("dr_no", "lat", "lon", F.year(occ).alias("year"))
-            .withColumn("bound", site_shortlist_bound(F.col("lat"), F.col("lon"),
-                                                      st.locations)))
-    sites = with_strategy(stations(spark, data_dir).select(*STATION_COLUMNS), strategy)
-    near = spherical_km(F.col("lat"), F.col("lon"), F.col("station_lat"),
-                        F.col("station_lon")) <= F.col("bound")
-    pairs = rows.join(sites, near, "inner")
-    return with_geodesic_km(pairs, "lat", "lon", "station_lat", "station_lon",
-                            "distance_km")
-
-
-def nearest_distance_hinted(spark: SparkSession, data_dir: str,
-                            strategy: str = "none") -> DataFrame:
-    """Both nearest-station reports with a chosen strategy for pairing
-    incidents with stations: none (stations bound into the plan),
-    broadcast, or nested_loop (a join of rows with stations)."""
+
+def nearest_distance_hinted(spark: SparkSession, data_dir: str, strategy: str = "none") -> DataFrame:
+    """Both nearest-station reports with a chosen strategy for pairing incidents
+    with stations: none (Spark's choice), broadcast or nested_loop."""
     if strategy in (None, "none"):
         return _both_groupings(nearest_distance_by_year(spark, data_dir),
                                nearest_distance_by_division(spark, data_dir))
     if strategy not in ("broadcast", "nested_loop"):
         raise ValueError("pairing strategy must be none, broadcast or nested_loop")
-    occ = occurred_on()
-    # by year: each qualifying row counts once with its report's minimum
-    fire = _paired_rows(spark, data_dir, "firearm", strategy)
-    mins = fire.groupBy("dr_no").agg(F.min("distance_km").alias("m"))
-    fire_rows = (incidents(spark, data_dir)
-                 .where(is_located("lat") & _weapon_filter("firearm"))
-                 .select("dr_no", F.year(occ).alias("year")))
-    by_year = _mean_by(fire_rows.join(mins, "dr_no"), "year", "m").orderBy("year")
-    # by division: every (row, station) pair at the report's minimum
-    anyw = _report_minimum(_paired_rows(spark, data_dir, "any", strategy), "distance_km")
-    by_div = (_mean_by(anyw.where(F.col("distance_km") == F.col("m")), "division", "m")
-              .orderBy(F.col("incident_count").desc(), "division"))
-    return _both_groupings(by_year, by_div)
+    # By year, each qualifying row counts once with its report's minimum.
+    least = (_paired_rows(spark, data_dir, "firearm", strategy)
+             .groupBy("dr_no").agg(F.min("nearest_km").alias("m")))
+    by_year = _mean_by(located_rows(spark, data_dir, "firearm").join(least, "dr_no"), "year", "m")
+    pairs = _report_minimum(_paired_rows(spark, data_dir, "any", strategy))
+    return _both_groupings(by_year, _mean_by_division(pairs.where("nearest_km = m")))
 
 
 def nearest_station_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located incident row with its nearest station (ties to the
     lowest id) and the distance, measured from the row's own point."""
-    st = station_set(spark, data_dir)
-    return (nearest_rows(spark, data_dir, stations_=st)
-            .where(F.col("nearest_km").isNotNull())
-            .select("dr_no", "station_id",
-                    st.division_of(F.col("station_id")).alias("division"),
-                    F.col("nearest_km").alias("distance_km")))
+    return (with_nearest_station(located_rows(spark, data_dir), stations(spark, data_dir))
+            .select("dr_no", "station_id", "division", F.col("nearest_km").alias("distance_km")))
 
 
 def nearest_vs_assigned_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per assigned division: mean distance to the assigned and to the
     nearest station, and how many incidents lie nearer to another one."""
-    st = station_set(spark, data_dir)
-    assigned = assigned_rows(spark, data_dir)
-    both = with_nearest_site(assigned, st.locations, out_km="nearest_km",
-                             out_id="nearest_id")
-    return (both.where(F.col("distance_km").isNotNull() & F.col("nearest_km").isNotNull())
-                .groupBy("division")
+    assigned = assigned_rows(spark, data_dir).where(in_range("lat", "lon") & in_range("station_lat", "station_lon"))
+    both = with_nearest_site(assigned, collect_sites(stations(spark, data_dir)))
+    return (both.groupBy("division")
                 .agg(F.count(F.lit(1)).alias("incident_count"),
                      F.avg("distance_km").alias("avg_assigned_km"),
                      F.avg("nearest_km").alias("avg_nearest_km"),
-                     F.count(F.when(F.col("nearest_km") < F.col("distance_km"), 1))
-                     .alias("nearer_elsewhere")))
+                     F.count_if(F.col("nearest_km") < F.col("distance_km")).alias("nearer_elsewhere")))
 
 
-def _point_counts(spark: SparkSession, data_dir: str, keys=(), extra=None) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(e).alias(k) for k, e in (extra or {}).items()]
-    return (incidents(spark, data_dir).where(is_located("lat"))
-            .groupBy("lat", "lon", *keys).agg(*aggs))
+def _point_counts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    """Located incidents, and those with a firearm, per point."""
+    return (incidents(spark, data_dir).where(is_located("lat")).groupBy("lat", "lon", *keys)
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_firearm("weapon_used_cd")).alias("firearms")))
 
 
 def assignment_mismatch_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area: located incidents, and those nearer to another area's station."""
-    st = station_set(spark, data_dir)
-    pts = with_nearest_site(_point_counts(spark, data_dir, ["area"]), st.locations,
-                            out_km="nearest_km", out_id="nearest_id")
-    located = F.col("nearest_id").isNotNull()
-    other = located & (st.area_of(F.col("nearest_id")) != F.col("area"))
-    return (pts.groupBy("area")
-               .agg(F.sum(F.when(located, F.col("n")).otherwise(0)).alias("located_count"),
-                    F.sum(F.when(other, F.col("n")).otherwise(0)).alias("mismatched_count"))
-               .withColumn("mismatch_share",
-                           F.try_divide(F.col("mismatched_count").cast("double"),
-                                        F.col("located_count").cast("double"))))
+    table = stations(spark, data_dir)
+    points = with_nearest_site(_point_counts(spark, data_dir, "area"), collect_sites(table), out_id="station_id")
+    points = points.join(table.select("station_id", "area_id"), "station_id", "left")
+    located = F.col("station_id").isNotNull()
+    other = located & (F.col("area_id") != F.col("area"))
+    return (points.groupBy("area")
+                  .agg(F.sum(F.when(located, F.col("n")).otherwise(0)).alias("located_count"),
+                       F.sum(F.when(other, F.col("n")).otherwise(0)).alias("mismatched_count"))
+                  .withColumn("mismatch_share",
+                              F.try_divide(F.col("mismatched_count").cast("double"),
+                                           F.col("located_count").cast("double"))))
 
 
 def distance_histogram_by_division(spark: SparkSession, data_dir: str,
                                    width: float = 0.5) -> DataFrame:
     """Incidents per nearest station's division and distance bin of ``width`` km."""
-    st = station_set(spark, data_dir)
-    pts = with_nearest_site(_point_counts(spark, data_dir), st.locations,
-                            out_km="nearest_km", out_id="nearest_id")
-    return (pts.where(F.col("nearest_km").isNotNull())
-               .groupBy(st.division_of(F.col("nearest_id")).alias("division"),
-                        (F.floor(F.col("nearest_km") / width) * width)
-                        .cast("double").alias("bin_start_km"))
-               .agg(F.sum("n").alias("incident_count")))
+    points = with_nearest_station(_point_counts(spark, data_dir), stations(spark, data_dir))
+    start = (F.floor(F.col("nearest_km") / width) * width).cast("double")
+    return points.groupBy("division", start.alias("bin_start_km")).agg(F.sum("n").alias("incident_count"))
 
 
 def incidents_near_stations(spark: SparkSession, data_dir: str,
                             radius_km: float = 1.0) -> DataFrame:
-    """Per station: located incidents (and firearm incidents) within the radius.
-
-    Points are counted first; each point meets only the stations inside the
-    spherical bound of the radius, then exact distances decide."""
-    st = station_set(spark, data_dir)
-    pts = _point_counts(spark, data_dir, extra={
-        "f": F.when(is_firearm("weapon_used_cd"), 1).otherwise(0)})
-    bound = radius_km * SHORTLIST_FACTOR + 1e-9
-    cands = F.filter(F.array(*[
-        F.when(spherical_km(F.col("lat"), F.col("lon"), loc.lat, loc.lon) <= bound,
-               F.struct(F.lit(loc.lat).alias("slat"), F.lit(loc.lon).alias("slon"),
-                        F.array(*[F.lit(i) for i in loc.ids]).alias("ids")))
-        for loc in st.locations]), lambda c: c.isNotNull())
-    near = pts.select("lat", "lon", "n", "f", F.explode(cands).alias("c"))
-    near = with_geodesic_km(near, "lat", "lon", "c.slat", "c.slon", "km")
-    counts = (near.where(F.col("km") <= radius_km)
-                  .select("n", "f", F.explode("c.ids").alias("station_id"))
-                  .groupBy("station_id")
-                  .agg(F.sum("n").alias("incident_count"), F.sum("f").alias("firearm_count")))
-    return (stations(spark, data_dir).select("station_id", "division")
-            .join(counts, "station_id", "left")
+    """Per station: located incidents (and firearm incidents) within the radius."""
+    table = stations(spark, data_dir)
+    near = sites_within("lat", "lon", collect_sites(table), radius_km)
+    counts = (_point_counts(spark, data_dir).select("n", "firearms", F.explode_outer(near).alias("station_id"))
+              .groupBy("station_id")
+              .agg(F.sum("n").alias("incident_count"), F.sum("firearms").alias("firearm_count")))
+    return (table.select("station_id", "division").join(counts, "station_id", "left")
             .fillna(0, subset=["incident_count", "firearm_count"]))
 
 
@@ -348,47 +231,20 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str,
                               accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of the nearest-station distance
     per nearest station's division (rank error at most n / accuracy)."""
-    st = station_set(spark, data_dir)
-    rows = nearest_rows(spark, data_dir, stations_=st).where(F.col("nearest_km").isNotNull())
+    rows = with_nearest_station(located_rows(spark, data_dir), stations(spark, data_dir))
     q = F.percentile_approx("nearest_km", [0.5, 0.9], accuracy)
-    return (rows.groupBy(st.division_of(F.col("station_id")).alias("division"))
-                .agg(F.count(F.lit(1)).alias("incident_count"), q.alias("q"))
+    return (rows.groupBy("division").agg(F.count(F.lit(1)).alias("incident_count"), q.alias("q"))
                 .select("division", "incident_count", F.col("q")[0].alias("median_km"),
                         F.col("q")[1].alias("p90_km")))
 
 
-def _nearest_duck(weapon_sql: str) -> str:
-    """DuckDB: every (located row, station) pair with its distance."""
-    src = (f"SELECT r.*, s.station_id, s.division, s.station_lat, s.station_lon FROM "
-           f"(SELECT row_number() OVER () AS rid, dr_no, area, lat, lon, "
-           f"CAST(year({DUCKDB_OCCURRED}) AS INTEGER) AS year FROM incidents "
-           f"WHERE lat IS NOT NULL AND lat <> 0 AND {weapon_sql}) r, ({_STATIONS_DUCK}) s")
-    return geodesic_km_duckdb(src, "lat", "lon", "station_lat", "station_lon", "d")
-
-
-# DuckDB oracles: nearest-station distances (all pairs).
-NEAREST_DISTANCE_BY_YEAR_SQL = f"""
-WITH p AS ({_nearest_duck(DUCKDB_FIREARM)}),
-m AS (SELECT dr_no, MIN(d) AS m FROM p GROUP BY dr_no),
-r AS (SELECT DISTINCT rid, dr_no, year FROM p)
-SELECT year, AVG(m) AS avg_distance_km, COUNT(*) AS incident_count
-FROM r JOIN m USING (dr_no) WHERE year IS NOT NULL AND m IS NOT NULL GROUP BY year ORDER BY year
-"""
-NEAREST_DISTANCE_BY_DIVISION_SQL = f"""
-WITH p AS ({_nearest_duck('weapon_used_cd IS NOT NULL')}),
-m AS (SELECT dr_no, MIN(d) AS m FROM p GROUP BY dr_no)
-SELECT division, AVG(m) AS avg_distance_km, COUNT(*) AS incident_count
-FROM p JOIN m USING (dr_no) WHERE d = m GROUP BY division ORDER BY 3 DESC
-"""
-NEAREST_DISTANCE_HINTED_SQL = f"""
-SELECT 'year' AS grouping, CAST(year AS VARCHAR) AS group_value, avg_distance_km, incident_count
-FROM ({NEAREST_DISTANCE_BY_YEAR_SQL})
-UNION ALL
-SELECT 'division', division, avg_distance_km, incident_count FROM ({NEAREST_DISTANCE_BY_DIVISION_SQL})
-"""
-NEAREST_STATION_PER_INCIDENT_SQL = f"""
-WITH p AS ({_nearest_duck('TRUE')})
-SELECT dr_no, station_id, division, d AS distance_km FROM (
-  SELECT *, row_number() OVER (PARTITION BY rid ORDER BY d, station_id) AS k
-  FROM p WHERE d IS NOT NULL) WHERE k = 1
-"""
+def station_coverage_gaps(spark: SparkSession, data_dir: str, max_km: float = 6.0) -> DataFrame:
+    """Per year, the areas whose incidents lie on average more than ``max_km``
+    from even the nearest station: candidates for a new one."""
+    points = (incidents(spark, data_dir).where(has_known_point())
+              .groupBy("lat", "lon", "area", F.year(occurred_on()).alias("year"))
+              .agg(F.count(F.lit(1)).alias("n")).where("year IS NOT NULL"))
+    mean = F.sum(F.col("nearest_km") * F.col("n")) / F.sum("n")
+    return (with_nearest_station(points, stations(spark, data_dir)).groupBy("year", "area")
+            .agg(F.sum("n").alias("incident_count"), mean.alias("avg_nearest_km"))
+            .where(F.col("avg_nearest_km") > max_km))

@@ -103,7 +103,7 @@ def victims_at_income_end(spark: SparkSession, data_dir: str, order: Order,
     joined = victims_joined(spark, data_dir, year, s)
     chosen = chosen_zips(joined, order, k)
     chosen = with_strategy(chosen, s.get("chosen")) if s.get("chosen") else F.broadcast(chosen)
-    return (joined.join(chosen, "zip_code", "left_semi")
+    return (joined.join(chosen, "zip_code")  # chosen ZIPs are distinct
                   .groupBy(F.col("vict_descent").alias("victim_descent"))
                   .agg(F.sum("n").alias("victim_count"))
                   .orderBy(F.col("victim_count").desc(), "victim_descent"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_report_date
 from blotter.sources.csv import (
-    read_csv_by_name, read_csv_by_position, read_csv_inferred, write_csv,
+    read_csv_by_name, read_csv_by_position, read_csv_inferred, read_csv_with_one_header,
+    write_csv_with_one_header,
 )
 from blotter.sources.sinks import publish_parquet
 from blotter.sources.tables import (
@@ -62,11 +63,11 @@ def union_extracts(spark: SparkSession, path_a: str, path_b: str,
     """Merge two period extracts by column position under the first's names
     and the declared types (never inferred across files), keeping every
     row; each file's own header line is skipped.  Publishes the merged
-    extract as CSV and returns it."""
+    extract as CSV with a single header and returns it."""
     a = read_csv_by_position(spark, path_a, INCIDENT_FIELDS)
     b = read_csv_by_position(spark, path_b, INCIDENT_FIELDS)
-    write_csv(a.union(b), target_path)
-    return read_csv_by_position(spark, target_path, INCIDENT_FIELDS)
+    write_csv_with_one_header(a.union(b), target_path)
+    return read_csv_with_one_header(spark, target_path, INCIDENT_FIELDS)
 
 
 def load_lookups(spark: SparkSession, geocodes_csv: str, income_csv: str,

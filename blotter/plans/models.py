@@ -15,9 +15,9 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.clock import day_part, hour_of, valid_hhmm
+from blotter.functions.clock import hour_of, valid_hhmm
 from blotter.functions.codes import has_known_point, is_firearm
-from blotter.functions.dates import month_index
+from blotter.functions.dates import iso_weekday, month_index
 from blotter.plans.common import occurred_on
 from blotter.session import ensure_checkpoint_dir
 from blotter.sources.tables import incidents, stations
@@ -26,7 +26,7 @@ from blotter.sources.tables import incidents, stations
 # cos(34 degrees) of a degree of latitude (the city's latitude).
 LON_WEIGHT = math.cos(math.radians(34.0))
 MAX_ROUNDS = 100
-MAX_CENTRES = 10_000
+CENTRES_AT_ONCE = 256
 
 
 def _round_sums(centres: list[tuple[int, float, float]],
@@ -42,8 +42,14 @@ def _round_sums(centres: list[tuple[int, float, float]],
     plo = np.array([c[2] for c in previous]) if previous else None
 
     def nearest(lat, lon, la, lo):
-        d = (lat[:, None] - la) ** 2 + ((lon[:, None] - lo) * LON_WEIGHT) ** 2
-        return np.argmin(d, axis=1)
+        best, least = np.zeros(len(lat), np.int64), np.full(len(lat), np.inf)
+        for i in range(0, len(la), CENTRES_AT_ONCE):
+            part = slice(i, i + CENTRES_AT_ONCE)
+            d = (lat[:, None] - la[part]) ** 2 + ((lon[:, None] - lo[part]) * LON_WEIGHT) ** 2
+            nearer = d.min(axis=1) < least
+            best[nearer] = i + d[nearer].argmin(axis=1)
+            least[nearer] = d[nearer].min(axis=1)
+        return best
 
     def step(batches):
         k = len(ids)
@@ -74,10 +80,8 @@ def station_relocation_kmeans(spark: SparkSession, data_dir: str,
     checkpointed to the shared folder.  Each round is one pass over the
     points: every partition assigns its points with NumPy and emits one row
     per centre, and Spark sums those rows; only the centres (as many as
-    stations, size-checked) come back to the driver."""
+    stations) come back to the driver."""
     st = stations(spark, data_dir).select("station_id", "station_lat", "station_lon")
-    if st.count() > MAX_CENTRES:
-        raise ValueError("too many stations to hold as centres")
     centres = sorted((int(r[0]), float(r[1]), float(r[2])) for r in st.collect())
     ensure_checkpoint_dir(spark)
     points = (incidents(spark, data_dir)
@@ -109,25 +113,29 @@ def station_relocation_kmeans(spark: SparkSession, data_dir: str,
                 "point_count bigint, rounds int")
 
 
+# When, where and what: the columns that the firearm classifier looks at.
+FEATURES = ("hour", "month", "weekday", "area_key", "cell", "premise_key", "offence_key")
+
+
 def firearm_features(df: DataFrame) -> DataFrame:
     """Label (firearm or not) and raw features of each incident row."""
     hhmm = F.col("time_occ")
     return df.select(
         "dr_no",
         F.when(is_firearm("weapon_used_cd"), 1.0).otherwise(0.0).alias("label"),
-        F.when(valid_hhmm(hhmm), hour_of(hhmm)).otherwise(-1).cast("double").alias("hour"),
-        F.coalesce(day_part(hhmm), F.lit("unknown")).alias("day_part"),
+        F.when(valid_hhmm(hhmm), hour_of(hhmm)).otherwise(-1).cast("string").alias("hour"),
+        F.coalesce(F.month(occurred_on()).cast("string"), F.lit("none")).alias("month"),
+        F.coalesce(iso_weekday(occurred_on()).cast("string"), F.lit("none")).alias("weekday"),
         F.col("area").cast("string").alias("area_key"),
         F.coalesce(F.col("premis_cd").cast("string"), F.lit("none")).alias("premise_key"),
         F.col("crm_cd").cast("string").alias("offence_key"),
-        F.coalesce(F.col("vict_sex"), F.lit("none")).alias("sex_key"),
-        F.when(F.col("vict_age") > 0, F.col("vict_age")).otherwise(0).cast("double")
-        .alias("age"),
+        F.when(has_known_point(), F.concat_ws(" ", F.floor(F.col("lat") * 20), F.floor(F.col("lon") * 20)))
+        .otherwise("none").alias("cell"),
     )
 
 
 def weapon_involvement_model(spark: SparkSession, data_dir: str,
-                             test_share: int = 20) -> DataFrame:
+                             test_share: int = 20, features: tuple[str, ...] = FEATURES) -> DataFrame:
     """Train a logistic regression predicting a firearm from time, place,
     premise and offence; report held-out quality.
 
@@ -139,14 +147,12 @@ def weapon_involvement_model(spark: SparkSession, data_dir: str,
     bucket = F.pmod(F.xxhash64("dr_no"), F.lit(100))
     train = data.where(bucket >= test_share)
     test = data.where(bucket < test_share)
-    cats = ["day_part", "area_key", "premise_key", "offence_key", "sex_key"]
     stages = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep")
-              for c in cats]
-    stages.append(OneHotEncoder(inputCols=[c + "_i" for c in cats],
-                                outputCols=[c + "_v" for c in cats], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[c + "_v" for c in cats] + ["hour", "age"],
-                                  outputCol="features"))
-    stages.append(LogisticRegression(maxIter=50, regParam=0.001))
+              for c in features]
+    stages.append(OneHotEncoder(inputCols=[c + "_i" for c in features],
+                                outputCols=[c + "_v" for c in features], handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=[c + "_v" for c in features], outputCol="features"))
+    stages.append(LogisticRegression(maxIter=50, regParam=0.01))
     model = Pipeline(stages=stages).fit(train)
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
     out = []
@@ -163,11 +169,12 @@ def weapon_involvement_model(spark: SparkSession, data_dir: str,
 
 
 def monthly_counts(df: DataFrame) -> DataFrame:
-    """Incidents per area and month index, gap-free from first to last month."""
+    """Incidents per area and month index, gap-free from the area's first month
+    to the last month of any area."""
     counts = (df.select("area", month_index(occurred_on()).alias("mi"))
               .where(F.col("mi").isNotNull())
               .groupBy("area", "mi").agg(F.count(F.lit(1)).alias("n")))
-    months = (counts.groupBy("area").agg(F.min("mi").alias("lo"), F.max("mi").alias("hi"))
+    months = (counts.groupBy("area").agg(F.min("mi").alias("lo")).join(counts.agg(F.max("mi").alias("hi")))
               .select("area", F.explode(F.sequence("lo", "hi")).alias("mi")))
     return months.join(counts, ["area", "mi"], "left").fillna(0, subset=["n"])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.clock import valid_hhmm
 from blotter.functions.codes import has_known_point
+from blotter.functions.digest import row_digest
 from blotter.plans.common import DUCKDB_OCCURRED, DUCKDB_REPORTED, occurred_on, reported_on
 from blotter.sources.tables import INCIDENT_COLUMNS, geocodes, incidents
 
@@ -32,10 +33,10 @@ def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report numbers on two or more rows, with how many distinct versions.
 
-    One shuffle on the report number: rows are hash-partitioned by dr_no,
-    then both the per-version and the per-report counts run in place."""
-    df = incidents(spark, data_dir).repartition("dr_no")
-    versions = df.groupBy(*INCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    One shuffle on the report number, of a digest for each row: then both the
+    per-version and the per-report counts run in place."""
+    df = incidents(spark, data_dir).select("dr_no", row_digest(INCIDENT_COLUMNS).alias("version"))
+    versions = df.repartition("dr_no").groupBy("dr_no", "version").agg(F.count(F.lit(1)).alias("n"))
     return (versions.groupBy("dr_no")
             .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("version_count"))
             .where(F.col("row_count") >= 2)
@@ -65,7 +66,7 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Row-level checks are one aggregation pass; the geocode check counts
     points (not rows) against the geocode table, so the busiest points cost
-    one row each; repeats come from a distinct count."""
+    one row each; repeats come from counts of row digests."""
     df = incidents(spark, data_dir)
     occ, rep = occurred_on(), reported_on()
     names = ["bad_occurred_date", "bad_reported_date", "reported_before_occurred",
@@ -81,7 +82,7 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     no_geo = (points.join(known, ["lat", "lon"], "left_anti")
                     .agg(F.lit("no_geocode").alias("check_name"),
                          F.coalesce(F.sum("n"), F.lit(0)).alias("failing_rows")))
-    repeated = (df.groupBy(*INCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    repeated = (df.groupBy(row_digest(INCIDENT_COLUMNS)).agg(F.count(F.lit(1)).alias("n"))
                   .agg(F.lit("repeated_row").alias("check_name"),
                        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("failing_rows")))
     return row_checks.unionByName(no_geo).unionByName(repeated)

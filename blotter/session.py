@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,12 +32,15 @@ def build_session(app_name: str = "blotter", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    jobs never fall back to a machine-local temporary folder."""
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.  Only
+    a session that runs in one process gets a temporary folder instead."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="blotter-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     return root.rstrip("/")

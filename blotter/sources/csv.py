@@ -3,36 +3,50 @@
 Declared schemas avoid the extra pass over the data that type inference
 needs.  Text fields may hold commas, doubled quotes and runs of spaces; they
 are read byte for byte (no trimming), and an empty unquoted field is NULL.
+Quoted fields may hold line breaks.  A file can therefore not be split among
+tasks: a large extract should arrive as many files of moderate size.
 """
 
 from __future__ import annotations
 
 import csv
-import io
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.sources.tables import schema_of
 
+HEADERS_AT_ONCE = 16
+
 # Reader and writer options shared by every extract.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "false",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names of an extract: the first line of its first file."""
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        return []
-    return next(csv.reader(io.StringIO(first[0][0])))
+def read_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of an extract by their header line, names trimmed.
+
+    Only the start of each file is read; empty files are left out."""
+    def header(file: str) -> tuple[str, ...]:
+        first = spark.read.text(file).head()
+        return tuple(h.strip() for h in next(csv.reader([first[0]]))) if first else ()
+
+    files = spark.read.text(path).inputFiles()
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for names, file in zip(pool.map(header, files), files):
+            if names:
+                found.setdefault(names, []).append(file)
+    return found
 
 
 def read_csv_by_position(spark: SparkSession, path: str, fields) -> DataFrame:
@@ -44,18 +58,18 @@ def read_csv_by_position(spark: SparkSession, path: str, fields) -> DataFrame:
 def read_csv_by_name(spark: SparkSession, path: str, fields) -> DataFrame:
     """Read with declared types bound by header name (names trimmed).
 
-    The header is read once to learn the column order; undeclared columns
-    are read as text and dropped.  Returns the declared columns in order."""
+    Each file is bound by its own header, so files may order their columns
+    differently.  Undeclared columns are dropped.  Returns the declared
+    columns in order."""
     types = dict(fields)
-    header = [h.strip() for h in read_header(spark, path)]
-    missing = [n for n, _ in fields if n not in header]
-    if missing:
-        raise ValueError(f"extract at {path} lacks columns {missing}")
-    in_file = [(h if h not in types else h, types.get(h, "string")) for h in header]
-    unique = [(f"{n}__{i}" if header.count(n) > 1 else n, t)
-              for i, (n, t) in enumerate(in_file)]
-    df = spark.read.options(**CSV_OPTIONS).schema(schema_of(unique)).csv(path)
-    return df.select(*[F.col(n) for n, _ in fields])
+    parts = [spark.createDataFrame([], schema_of(fields))]
+    for header, files in read_headers(spark, path).items():
+        if missing := [n for n in types if n not in header]:
+            raise ValueError(f"{files[0]} lacks columns {missing}")
+        # Places in the names keep undeclared columns that repeat a name apart.
+        in_file = [(n if header.index(n) == i else f"{n}__{i}", types.get(n, "string")) for i, n in enumerate(header)]
+        parts.append(spark.read.options(**CSV_OPTIONS).schema(schema_of(in_file)).csv(files).select(*types))
+    return reduce(DataFrame.unionByName, parts[1:] or parts)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -70,3 +84,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     spaces kept, NULL as an empty field."""
     (df.write.mode(mode).options(**CSV_OPTIONS).option("nullValue", "")
        .csv(path))
+
+
+def write_csv_with_one_header(df: DataFrame, path: str) -> None:
+    """Write one extract: the header is the first part, the data parts follow
+    without one, so that the parts in a row are a single CSV file."""
+    header = df.sparkSession.createDataFrame([df.columns], [*df.columns]).coalesce(1)
+    rows = df.select([F.col(c).cast("string") for c in df.columns])
+    header.union(rows).write.mode("overwrite").options(**CSV_OPTIONS | {"header": "false"}).option("nullValue", "").csv(path)
+
+
+def read_csv_with_one_header(spark: SparkSession, path: str, fields) -> DataFrame:
+    """Read what :func:`write_csv_with_one_header` wrote, with declared types."""
+    names = [n for n, _ in fields]
+    rows = (spark.read.options(**CSV_OPTIONS | {"header": "false"})
+            .schema(schema_of([(n, "string") for n in names])).csv(path))
+    is_header = F.lit(True)
+    for n in names:
+        is_header &= F.col(n).eqNullSafe(n)
+    return rows.where(~is_header).select([F.col(n).try_cast(t).alias(n) for n, t in fields])

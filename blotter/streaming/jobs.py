@@ -17,22 +17,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.clock import day_part
 from blotter.functions.codes import is_located
+from blotter.functions.digest import row_digest
 from blotter.operators.ranking import top_k_per_group
-from blotter.operators.nearest import collect_site_locations, with_nearest_site
 from blotter.plans.common import occurred_on
+from blotter.plans.distance import with_nearest_station
 from blotter.plans.ingest import clean_incidents
 from blotter.sources.csv import CSV_OPTIONS
 from blotter.sources.sinks import publish_parquet
-from blotter.sources.tables import INCIDENT_FIELDS, schema_of
+from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_FIELDS, schema_of
 
 
 def incident_files(spark: SparkSession, source_dir: str, fmt: str = "parquet",
-                   files_per_batch: int = 1) -> DataFrame:
-    """A stream of incident rows from files landing in ``source_dir``."""
-    reader = (spark.readStream.schema(schema_of(INCIDENT_FIELDS))
-              .option("maxFilesPerTrigger", files_per_batch))
+                   files_per_batch: int | None = None) -> DataFrame:
+    """A stream of incident rows from files landing in ``source_dir``.
+
+    A batch takes all new files, or ``files_per_batch`` of them.  CSV files must
+    have the declared columns in their order; a file with another header stops the
+    stream instead of filling the wrong columns."""
+    reader = spark.readStream.schema(schema_of(INCIDENT_FIELDS))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(source_dir)
+        return reader.options(**CSV_OPTIONS, enforceSchema="false").csv(source_dir)
     return reader.format(fmt).load(source_dir)
 
 
@@ -43,7 +49,7 @@ def _run(query: StreamingQuery) -> None:
 
 
 def streaming_ingest_incidents(spark: SparkSession, source_dir: str, target_path: str,
-                               checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                               checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Append cleaned rows of every new CSV extract file to the
     year-partitioned table; returns the table."""
     rows = clean_incidents(incident_files(spark, source_dir, "csv", files_per_batch))
@@ -131,17 +137,9 @@ def streaming_nearest_station(spark: SparkSession, source_dir: str, stations: Da
                               target_path: str, checkpoint: str) -> DataFrame:
     """Append every arriving located incident with its nearest station and
     the distance; the static station table is bound once at start."""
-    locations = collect_site_locations(stations)
-    division = {r.station_id: r.division
-                for r in stations.select("station_id", "division").collect()}
-    pairs = [x for k, v in sorted(division.items()) for x in (F.lit(k), F.lit(v))]
-    rows = (incident_files(spark, source_dir).where(is_located("lat"))
-            .select("dr_no", "lat", "lon"))
-    near = with_nearest_site(rows, locations, out_km="distance_km", out_id="station_id")
-    out = (near.where(F.col("distance_km").isNotNull())
-               .select("dr_no", "station_id",
-                       F.element_at(F.create_map(*pairs), F.col("station_id"))
-                       .alias("division"), "distance_km"))
+    rows = incident_files(spark, source_dir).where(is_located("lat")).select("dr_no", "lat", "lon")
+    out = with_nearest_station(rows, stations).select(
+        "dr_no", "station_id", "division", F.col("nearest_km").alias("distance_km"))
     _run(out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", target_path).trigger(availableNow=True).start())
     return spark.read.parquet(target_path)
@@ -153,10 +151,10 @@ def streaming_dedupe_reports(spark: SparkSession, source_dir: str, target_path:
 
     The set of rows seen is streaming state in the checkpoint, so a repeat
     arriving in a later batch or after a restart is dropped.  With no
-    watermark the state holds one key per distinct row; on a cluster use
+    watermark the state holds one digest per distinct row; on a cluster use
     the RocksDB state store so it lives on disk."""
     rows = incident_files(spark, source_dir)
-    firsts = rows.dropDuplicates([n for n, _ in INCIDENT_FIELDS])
+    firsts = rows.withColumn("_digest", row_digest(INCIDENT_COLUMNS)).dropDuplicates(["_digest"]).drop("_digest")
     _run(firsts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", target_path).trigger(availableNow=True).start())
     return spark.read.parquet(target_path)

@@ -13,6 +13,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from blotter.functions.geodesy import WGS84_A, WGS84_B, WGS84_F
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -81,3 +83,39 @@ def check_against_sql(df, sql: str, data_dir: str, tol=1e-9):
     cols = duck(data_dir).execute(sql).description
     assert [c[0] for c in cols] == df.columns
     assert_same_rows([tuple(r) for r in df.collect()], expected, tol)
+
+
+def python_geodesic_km(lat1: float, lon1: float, lat2: float, lon2: float,
+                       rounds: int = 200) -> float | None:
+    """Plain-Python Vincenty iterated to convergence, to check the columns."""
+    f = WGS84_F
+    u1 = math.atan((1 - f) * math.tan(math.radians(lat1)))
+    u2 = math.atan((1 - f) * math.tan(math.radians(lat2)))
+    su1, cu1, su2, cu2 = math.sin(u1), math.cos(u1), math.sin(u2), math.cos(u2)
+    big_l = math.radians(lon2 - lon1)
+    lam = big_l
+    for _ in range(rounds):
+        sl, cl = math.sin(lam), math.cos(lam)
+        ss = math.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+        if ss == 0:
+            return 0.0
+        cs = su1 * su2 + cu1 * cu2 * cl
+        sig = math.atan2(ss, cs)
+        sa = cu1 * cu2 * sl / ss
+        c2a = 1 - sa * sa
+        c2m = cs - 2 * su1 * su2 / c2a if c2a >= 1e-15 else 0.0
+        c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+        prev = lam
+        lam = big_l + (1 - c) * f * sa * (
+            sig + c * ss * (c2m + c * cs * (-1 + 2 * c2m * c2m)))
+        if abs(lam - prev) < 1e-13:
+            break
+    else:
+        return None
+    u_2 = c2a * (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
+    a_ = 1 + u_2 / 16384 * (4096 + u_2 * (-768 + u_2 * (320 - 175 * u_2)))
+    b_ = u_2 / 1024 * (256 + u_2 * (-128 + u_2 * (74 - 47 * u_2)))
+    ds = b_ * ss * (c2m + b_ / 4 * (
+        cs * (-1 + 2 * c2m * c2m)
+        - b_ / 6 * c2m * (-3 + 4 * ss * ss) * (-3 + 4 * c2m * c2m)))
+    return WGS84_B * a_ * (sig - ds) / 1000.0

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.clock import day_part, hour_of, valid_hhmm
 from blotter.functions.codes import has_known_point, is_firearm, is_located
-from blotter.functions.dates import parse_report_date, strict_report_date
-from blotter.functions.geodesy import (
-    geodesic_km_sql, python_geodesic_km, spherical_km, with_geodesic_km,
-)
+from blotter.functions.dates import parse_report_date, require_report_dates
+from blotter.functions.geodesy import distance_km, geodesic_km
 from blotter.functions.money import parse_currency
+from conftest import python_geodesic_km
 
 
 def one_col(spark, values, dtype, expr):
@@ -35,12 +34,10 @@ def test_report_dates(spark):
 
 
 def test_strict_dates_fail_on_bad_text(spark):
-    ok = one_col(spark, ["03/01/2015 12:00:00 AM", None], "string",
-                 lambda c: strict_report_date(c, "date_occ"))
-    assert ok == [dt.date(2015, 3, 1), None]
+    df = spark.createDataFrame([("03/01/2015 12:00:00 AM",), (None,), ("3/1/2015 12:00:00 AM",)], "x string")
+    assert require_report_dates(df.where("x IS NULL OR x LIKE '03%'"), ["x"]).count() == 2
     with pytest.raises(Exception, match="unparseable"):
-        one_col(spark, ["3/1/2015 12:00:00 AM"], "string",
-                lambda c: strict_report_date(c, "date_occ"))
+        require_report_dates(df, ["x"]).count()
 
 
 def test_day_parts(spark):
@@ -85,46 +82,31 @@ KNOWN_LENGTHS = [
     ((34, -118.25), (34.1, -118.25), 11.092329),
     ((34, -118.25), (34, -118.35), 9.238478),
     ((33.75, -118.3), (34.25, -118.5), 58.457992),
+    # Points opposite each other, or almost.
+    ((0, 0), (0, 180), 20003.931459),
+    ((90, 0), (-90, 50), 20003.931459),
+    ((0, 0), (0.5, 179.5), 19936.288579),
 ]
 
 
 def test_known_wgs84_lengths(spark):
-    rows = [(a[0] * 1.0, a[1] * 1.0, b[0] * 1.0, b[1] * 1.0) for a, b, _ in KNOWN_LENGTHS]
-    df = spark.createDataFrame(rows + [(0.0, 0.0, 0.0, 180.0), (None, 1.0, 2.0, 3.0),
-                                       (91.0, 0.0, 0.0, 0.0)],
-                               "a double, b double, c double, d double")
-    out = with_geodesic_km(df, "a", "b", "c", "d", "km").withColumn(
-        "inline", F.expr(geodesic_km_sql("a", "b", "c", "d"))).collect()
-    for r, (_, _, km) in zip(out, KNOWN_LENGTHS):
-        assert abs(r.km - km) < 5e-7
-        assert r.km == r.inline
-    antipodal, null_point, out_of_range = out[-3:]
-    assert antipodal.km is None or abs(antipodal.km - 20003.931459) < 1e-3
-    assert null_point.km is None and out_of_range.km is None
+    rows = [(*map(float, a), *map(float, b)) for a, b, _ in KNOWN_LENGTHS]
+    odd = [(None, 1.0, 2.0, 3.0), (91.0, 0.0, 0.0, 0.0), (0.0, 0.0, 0.0, 181.0)]
+    df = spark.createDataFrame(rows + odd, "a double, b double, c double, d double")
+    out = [r[0] for r in df.select(distance_km("a", "b", "c", "d")).collect()]
+    for km, (_, _, known) in zip(out, KNOWN_LENGTHS):
+        assert abs(km - known) < 5e-7
+    assert out[len(rows):] == [None] * len(odd)
 
 
 coords = st.tuples(st.floats(-60, 60), st.floats(-179, 179))
 
 
-@settings(max_examples=20, deadline=None)
-@given(st.lists(st.tuples(coords, coords), min_size=1, max_size=20))
-def test_symmetric_and_close_to_reference(spark, pairs):
-    rows = [(a[0], a[1], b[0], b[1]) for a, b in pairs]
-    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
-    out = (with_geodesic_km(df, "a", "b", "c", "d", "ab")
-           .transform(lambda x: with_geodesic_km(x, "c", "d", "a", "b", "ba")).collect())
-    for r in out:
-        ref = python_geodesic_km(r.a, r.b, r.c, r.d)
-        if r.ab is None or ref is None:
-            continue
-        assert math.isclose(r.ab, r.ba, rel_tol=1e-9, abs_tol=1e-6)
-        assert math.isclose(r.ab, ref, rel_tol=1e-9, abs_tol=1e-6)
-
-
-def test_spherical_shortlist_bound(spark):
-    rows = [(a[0] * 1.0, a[1] * 1.0, b[0] * 1.0, b[1] * 1.0) for a, b, _ in KNOWN_LENGTHS[1:]]
-    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
-    out = with_geodesic_km(df, "a", "b", "c", "d", "km").withColumn(
-        "h", spherical_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()
-    for r in out:
-        assert 1 / 1.011 < r.km / r.h < 1.011
+@settings(max_examples=200, deadline=None)
+@given(coords, coords)
+def test_symmetric_and_close_to_plain_solver(a, b):
+    there, back = float(geodesic_km(*a, *b)), float(geodesic_km(*b, *a))
+    assert math.isclose(there, back, abs_tol=1e-8)
+    known = python_geodesic_km(*a, *b)
+    if known is not None and known < 19_000:
+        assert math.isclose(there, known, rel_tol=1e-11, abs_tol=2e-9)

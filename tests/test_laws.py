@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.plans import activity, calendar, distance, income, models
+from blotter.plans import activity, calendar, distance, distance_sql, income, models
 from conftest import assert_same_rows, duck
 
 
@@ -88,7 +88,7 @@ def test_near_stations_against_exact_pairs(spark, small_dir):
            for r in distance.incidents_near_stations(spark, small_dir, 1.0).collect()}
     assert len(got) == 21
     sql = f"""
-    WITH p AS ({distance._nearest_duck('TRUE')})
+    WITH p AS ({distance_sql._nearest_duck('TRUE')})
     SELECT station_id, COUNT(*) FILTER (WHERE d <= 1.0),
            COUNT(*) FILTER (WHERE d <= 1.0 AND coalesce(starts_with(CAST(weapon_used_cd AS VARCHAR), '1'), false))
     FROM p JOIN (SELECT row_number() OVER () AS rid, weapon_used_cd FROM incidents
