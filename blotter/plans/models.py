@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import hour_of, valid_hhmm
@@ -152,7 +152,7 @@ def weapon_involvement_model(spark: SparkSession, data_dir: str,
     stages.append(OneHotEncoder(inputCols=[c + "_i" for c in features],
                                 outputCols=[c + "_v" for c in features], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[c + "_v" for c in features], outputCol="features"))
-    stages.append(LogisticRegression(maxIter=50, regParam=0.01))
+    stages.append(LogisticRegression(maxIter=50, regParam=0.001, elasticNetParam=1.0))
     model = Pipeline(stages=stages).fit(train)
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
     out = []
@@ -179,32 +179,24 @@ def monthly_counts(df: DataFrame) -> DataFrame:
     return months.join(counts, ["area", "mi"], "left").fillna(0, subset=["n"])
 
 
-def forecast_from(history: DataFrame, horizon: int = 6, season_years: int = 3) -> DataFrame:
-    """Seasonal forecast per area from a gap-free monthly history (area, mi, n).
-
-    Level: the mean of the last twelve months.  Season: for each calendar
-    month, its mean over the last ``season_years`` years divided by the mean
-    of all months in that window.  Forecast = level x season, for the
-    ``horizon`` months after the last one."""
-    last = history.groupBy("area").agg(F.max("mi").alias("last_mi"))
-    h = history.join(last, "area")
-    level = (h.where(F.col("mi") > F.col("last_mi") - 12).groupBy("area")
-             .agg(F.avg("n").alias("level"), F.count(F.lit(1)).alias("months")))
-    window = h.where(F.col("mi") > F.col("last_mi") - 12 * season_years)
-    season = (window.groupBy("area", (F.col("mi") % 12).alias("moy"))
-              .agg(F.avg("n").alias("m"))
-              .withColumn("season", F.try_divide(F.col("m"),
-                                                 F.avg("m").over(Window.partitionBy("area")))))
-    steps = last.select("area", "last_mi",
-                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    ahead = steps.withColumn("mi", F.col("last_mi") + F.col("step"))
-    return (ahead.join(level, "area")
-            .join(season, (ahead.area == season.area) & (ahead.mi % 12 == season.moy), "left")
-            .select(ahead.area, (ahead.mi / 12).cast("int").alias("year"),
-                    (ahead.mi % 12 + 1).cast("int").alias("month"),
-                    (F.col("level") * F.coalesce(F.col("season"), F.lit(1.0)))
-                    .alias("forecast_count"),
-                    F.col("months").cast("int").alias("level_months")))
+def forecast_from(history: DataFrame, horizon: int = 6) -> DataFrame:
+    """Forecast each area from a gap-free monthly history (area, mi, n).
+
+    One area's months are few incidents each, so the city as a whole gives the
+    level (the last twelve months) and the season (each calendar month against the
+    mean of all); an area's share of all incidents scales both.  The forecasts are
+    for the ``horizon`` months after the last one."""
+    city = history.groupBy("mi").agg(F.sum("n").alias("n"))
+    whole = city.agg(F.max("mi").alias("last"), F.avg("n").alias("mean"), F.sum("n").alias("total"))
+    level = city.join(whole).where("mi > last - 12").agg(F.avg("n").alias("level"))
+    season = city.groupBy((F.col("mi") % 12).alias("moy")).agg(F.avg("n").alias("usual"))
+    ahead = (history.groupBy("area").agg(F.sum("n").alias("own")).join(whole).join(level)
+             .withColumn("mi", F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon))))
+    volume = F.col("level") * F.coalesce(F.col("usual") / F.col("mean"), F.lit(1.0))
+    return (ahead.join(season, ahead.mi % 12 == season.moy, "left")
+            .select("area", F.floor(F.col("mi") / 12).cast("int").alias("year"),
+                    (F.col("mi") % 12 + 1).cast("int").alias("month"),
+                    (volume * F.col("own") / F.col("total")).alias("forecast_count")))
 
 
 def monthly_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:

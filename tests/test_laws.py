@@ -7,12 +7,13 @@ from __future__ import annotations
 import math
 import os
 
-import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import activity, calendar, distance, distance_sql, income, models
-from conftest import assert_same_rows, duck
+from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_FIELDS, incidents, schema_of
+from conftest import assert_same_rows, check_against_sql, duck
 
 
 @pytest.fixture(scope="module")
@@ -60,27 +61,40 @@ def test_victim_join_strategies_same_rows(spark, small_dir):
         assert_same_rows(rows(got), base)
 
 
-def test_nearest_never_farther_than_assigned(spark, odd_dir):
-    out = distance.nearest_vs_assigned_by_division(spark, odd_dir).collect()
-    assert out
-    for r in out:
-        assert r.avg_nearest_km <= r.avg_assigned_km + 1e-12
-        assert 0 <= r.nearer_elsewhere <= r.incident_count
+def nearest_sql(rest: str) -> str:
+    """DuckDB: p, every pair of a located row and a station; n, each row's nearest."""
+    return f"""
+    WITH p AS MATERIALIZED ({distance_sql._nearest_duck('TRUE')}),
+    n AS (SELECT * FROM p WHERE d IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY rid ORDER BY d, station_id) = 1) {rest}"""
 
 
-def test_mismatch_counts(spark, odd_dir):
-    for r in distance.assignment_mismatch_by_area(spark, odd_dir).collect():
-        assert 0 <= r.mismatched_count <= r.located_count
-        if r.located_count:
-            assert math.isclose(r.mismatch_share, r.mismatched_count / r.located_count)
+@pytest.mark.parametrize("report,rest", [
+    (distance.nearest_vs_assigned_by_division, """
+     SELECT p.division, COUNT(*) AS incident_count, AVG(p.d) AS avg_assigned_km, AVG(n.d) AS avg_nearest_km,
+            COUNT(*) FILTER (WHERE n.d < p.d) AS nearer_elsewhere
+     FROM p JOIN stations s ON s.station_id = p.station_id AND s.area_id = p.area JOIN n ON n.rid = p.rid
+     GROUP BY 1"""),
+    (distance.distance_histogram_by_division, """
+     SELECT division, floor(d / 0.5) * 0.5 AS bin_start_km, COUNT(*) AS incident_count FROM n GROUP BY ALL"""),
+    (distance.assignment_mismatch_by_area, """
+     SELECT area, COUNT(*) AS located_count, COUNT(*) FILTER (WHERE s.area_id <> area) AS mismatched_count,
+            COUNT(*) FILTER (WHERE s.area_id <> area) / COUNT(*) AS mismatch_share
+     FROM n JOIN stations s USING (station_id) GROUP BY area"""),
+])
+def test_nearest_reports_match_all_pairs(spark, small_dir, report, rest):
+    check_against_sql(report(spark, small_dir), nearest_sql(rest), small_dir)
 
 
-def test_histogram_totals_match_nearest_rows(spark, small_dir):
-    hist = distance.distance_histogram_by_division(spark, small_dir)
-    total = hist.agg(F.sum("incident_count")).first()[0]
-    assert total == distance.nearest_station_per_incident(spark, small_dir).count()
-    for r in hist.collect():
-        assert r.bin_start_km % 0.5 == 0
+@pytest.mark.parametrize("strategy,node", [
+    ("broadcast", "BroadcastHashJoin"), ("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin"),
+    ("nested_loop", "CartesianProduct")])
+def test_each_join_uses_the_strategy(spark, small_dir, strategy, node):
+    def joins(df):
+        return df._jdf.queryExecution().sparkPlan().toString().count(node)
+
+    assert joins(income.victims_income_hinted(spark, small_dir, 2015, 3, strategy, strategy, strategy)) >= 6
+    assert joins(distance.assigned_distance_hinted(spark, small_dir, strategy)) == 2
 
 
 def test_near_stations_against_exact_pairs(spark, small_dir):
@@ -128,43 +142,57 @@ def test_distinct_points_estimate(spark, odd_dir):
 
 
 def test_kmeans_centres_are_means_of_their_points(spark, small_dir):
-    out = models.station_relocation_kmeans(spark, small_dir).collect()
+    out = models.station_relocation_kmeans(spark, small_dir).orderBy("station_id").collect()
     assert len(out) == 21 and len({r.rounds for r in out}) == 1
-    assert 1 <= out[0].rounds <= 100
-    total = sum(r.point_count for r in out)
-    con = duck(small_dir)
-    n = con.execute("""SELECT COUNT(*) FROM incidents WHERE lat IS NOT NULL AND lon IS NOT NULL
-                       AND lat <> 0 AND lon <> 0
-                       AND starts_with(CAST(weapon_used_cd AS VARCHAR), '1')""").fetchone()[0]
-    assert total == n
-
-
-def test_firearm_model_beats_chance_on_held_out_rows(spark, data_root):
-    out = {r.split: r for r in models.weapon_involvement_model(
-        spark, os.path.join(data_root, "sf0.01")).collect()}
-    test = out["test"]
-    assert test.rows > 0 and out["train"].rows > test.rows
-    # Better than chance by more than three standard errors of the AUC
-    # (Hanley-McNeil bound at AUC 0.5: sqrt((n_pos + n_neg + 1) / (12 n_pos n_neg))).
-    n_pos = test.positive_rate * test.rows
-    n_neg = test.rows - n_pos
-    se = math.sqrt((n_pos + n_neg + 1) / (12 * n_pos * n_neg))
-    assert test.auc > 0.5 + 3 * se
-    assert out["test"].accuracy >= max(out["test"].positive_rate,
-                                       1 - out["test"].positive_rate) - 0.01
-
-
-def test_forecast_backtest_beats_flat_mean(spark, data_root):
-    from blotter.sources.tables import incidents
-    hist = models.monthly_counts(incidents(spark, os.path.join(data_root, "sf0.01")))
+    assert 1 <= out[0].rounds < 100
+    points = np.array(duck(small_dir).execute("""
+        SELECT lat, lon FROM incidents WHERE lat <> 0 AND lon <> 0
+        AND starts_with(CAST(weapon_used_cd AS VARCHAR), '1')""").fetchall())
+    centres = np.array([(r.centre_lat, r.centre_lon) for r in out])
+    scale = np.array([1, models.LON_WEIGHT])
+    own = (((points[:, None] - centres) * scale) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.bincount(own, minlength=21).tolist() == [r.point_count for r in out]
+    for i in set(own.tolist()):
+        assert np.allclose(points[own == i].mean(axis=0), centres[i], atol=1e-9)
+
+
+def test_firearm_model_tells_offences_apart(spark, data_root):
+    test = {r.split: r for r in models.weapon_involvement_model(
+        spark, os.path.join(data_root, "sf0.01")).collect()}["test"]
+    # Better than chance by more than three standard errors of the AUC at 0.5.
+    positive = test.positive_rate * test.rows
+    error = math.sqrt((test.rows + 1) / (12 * positive * (test.rows - positive)))
+    assert test.auc > 0.5 + 3 * error
+
+
+def test_firearm_model_learns_time_and_place(spark, tmp_path):
+    # Made-up incidents: firearms only at night in areas 1 and 2, for any offence.
+    rows = []
+    for i in range(3000):
+        hour, area = i * 7 % 24, i * 5 % 4
+        rows.append(dict.fromkeys(INCIDENT_COLUMNS) | {
+            "dr_no": i, "time_occ": hour * 100, "area": area, "crm_cd": i % 3, "lat": 34.0, "lon": -118.0,
+            "date_occ": "03/01/2015 12:00:00 AM", "weapon_used_cd": 102 if hour < 6 and area in (1, 2) else 400})
+    spark.createDataFrame([tuple(r[c] for c in INCIDENT_COLUMNS) for r in rows],
+                          schema_of(INCIDENT_FIELDS)).write.parquet(f"{tmp_path}/incidents.parquet")
+    full, alone = ({r.split: r for r in models.weapon_involvement_model(spark, str(tmp_path), features=f).collect()}["test"]
+                   for f in (models.FEATURES, ("offence_key",)))
+    assert full.auc > 0.95 > alone.auc
+
+
+def test_forecast_follows_the_data_and_beats_the_flat_mean(spark, data_root):
+    hist = models.monthly_counts(incidents(spark, os.path.join(data_root, "sf0.01"))).cache()
     last = hist.agg(F.max("mi")).first()[0]
-    train = hist.where(F.col("mi") <= last - 6)
-    held = {(r.area, r.mi): r.n for r in hist.where(F.col("mi") > last - 6).collect()}
-    fc = models.forecast_from(train, 6).collect()
-    assert fc
-    err = [abs(r.forecast_count - held[(r.area, r.year * 12 + r.month - 1)]) for r in fc
-           if (r.area, r.year * 12 + r.month - 1) in held]
-    overall = train.groupBy("area").agg(F.avg("n").alias("m")).collect()
-    means = {r.area: r.m for r in overall}
-    flat = [abs(means[a] - n) for (a, _), n in held.items() if a in means]
-    assert sum(err) / len(err) <= sum(flat) / len(flat) * 1.1
+    ahead = models.forecast_from(hist, 6).collect()
+    assert {r.year * 12 + r.month - 1 for r in ahead} == set(range(last + 1, last + 7))
+    assert len(ahead) == 6 * hist.select("area").distinct().count()
+    error = flat = 0
+    for back in (6, 12, 18, 24):
+        train = hist.where(F.col("mi") <= last - back)
+        held = {(r.area, r.mi): r.n for r in hist.where(F.col("mi") > last - back).collect()}
+        means = {r.area: r.m for r in train.groupBy("area").agg(F.avg("n").alias("m")).collect()}
+        for r in models.forecast_from(train, 6).collect():
+            n = held[r.area, r.year * 12 + r.month - 1]
+            error += abs(r.forecast_count - n)
+            flat += abs(means[r.area] - n)
+    assert error < flat
