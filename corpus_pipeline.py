@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from blotter.llm import language_id, line_dedup, packing, simhash, suffix_dedup
 from blotter.llm.jobs import tokenizer_file
