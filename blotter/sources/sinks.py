@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 def publish_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``df`` as the table at ``path``, replacing a previous run's
-    output as a whole (the commit is atomic per job, so a rerun after a
-    failure never leaves doubled rows)."""
+    output as a whole, so a rerun never leaves doubled rows.  The old files go
+    before the new ones are in place; a stop in between leaves no table."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
