@@ -20,6 +20,8 @@ from blotter.functions.money import parse_currency
 from blotter.operators.joins import with_strategy
 
 POINT = ["lat", "lon"]
+BUSY_SHARE = 1000  # a point with more than one in so many rows is busy
+SALTS = 64  # tasks that a busy point's rows are dealt over
 
 
 def point_zips(geocodes: DataFrame, mode: str = "all") -> DataFrame:
@@ -59,3 +61,17 @@ def counts_by_point(df: DataFrame, keys: Sequence[str] = (),
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(expr).alias(name) for name, expr in (sums or {}).items()]
     return df.groupBy(*POINT, *keys).agg(*aggs)
+
+
+def join_on_point(rows: DataFrame, zips: DataFrame, spread: str) -> DataFrame:
+    """Inner join on the point, with busy points dealt over SALTS keys by ``spread``.
+
+    Fewer than BUSY_SHARE points can be busy, so their list is broadcast."""
+    least = rows.count() // BUSY_SHARE
+    busy = F.broadcast(counts_by_point(rows).where(F.col("n") > least)
+                       .select(*POINT, F.lit(True).alias("busy")))
+    dealt = rows.join(busy, POINT, "left").withColumn(
+        "salt", F.when(F.col("busy"), F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int")).otherwise(0))
+    copies = zips.join(busy, POINT, "left").withColumn("salt", F.explode(
+        F.when(F.col("busy"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))))
+    return dealt.drop("busy").join(copies.drop("busy"), [*POINT, "salt"]).drop("salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm
 from blotter.operators.geocoding import (
-    POINT, counts_by_point, dedupe_points, income_per_zip, income_values, point_zips,
+    POINT, counts_by_point, dedupe_points, income_per_zip, income_values, join_on_point, point_zips,
 )
 from blotter.operators.joins import with_strategy
 from blotter.operators.ranking import Order, sort_columns
@@ -45,10 +45,9 @@ DEDUPE_GEOCODES_SQL = "SELECT lat, lon, MIN(zip_code) AS zip_code FROM geocodes
 def geocode_incidents(spark: SparkSession, data_dir: str, geocode: str = "all") -> DataFrame:
     """Every incident row with its point's ZIP, community and income.
 
-    A row-level join: a hot point's rows meet a handful of geocode rows, so
-    adaptive execution splits that partition of the large side."""
+    The busiest points' rows are dealt over several tasks."""
     rows = incidents(spark, data_dir).select("dr_no", "lat", "lon")
-    joined = (rows.join(point_zips(geocodes(spark, data_dir), geocode), POINT)
+    joined = (join_on_point(rows, point_zips(geocodes(spark, data_dir), geocode), "dr_no")
                   .join(income_values(income(spark, data_dir)), "zip_code"))
     return joined.select("dr_no", "lat", "lon", "zip_code", "community", "median_income")
 
@@ -85,24 +84,42 @@ def victims_joined(spark: SparkSession, data_dir: str, year: int | None,
                   .join(with_strategy(incomes, s.get("income")), "zip_code"))
 
 
-def chosen_zips(joined: DataFrame, order: Order, k: int,
-                by_year: bool = False) -> DataFrame:
+def chosen_zips(joined: DataFrame, order: Order, k: int) -> DataFrame:
     """ZIPs of the first k distinct (ZIP, income) pairs in ``order``."""
-    keys = ["year"] if by_year else []
     pairs = (joined.where(F.col("median_income").isNotNull())
-                   .select(*keys, "zip_code", "median_income").distinct())
-    w = Window.partitionBy(*keys).orderBy(*sort_columns(order))
-    return (pairs.withColumn("slot", F.row_number().over(w))
-                 .where(F.col("slot") <= k).select(*keys, "zip_code").distinct())
+                   .select("zip_code", "median_income").distinct())
+    return pairs.orderBy(*sort_columns(order)).limit(k).select("zip_code").distinct()
+
+
+def victims_by_income(spark: SparkSession, data_dir: str, year: int | None) -> DataFrame:
+    """Victims per ZIP, income value and descent[, year]: a few thousand rows a year."""
+    joined = victims_joined(spark, data_dir, year)
+    return (joined.groupBy(*[c for c in joined.columns if c not in (*POINT, "n")])
+                  .agg(F.sum("n").alias("n")))
+
+
+def in_end_zips(rows: DataFrame, order: Order, k: int, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Rows in the ZIPs of the first k distinct (ZIP, income) pairs in ``order``."""
+    known = F.col("median_income").isNotNull()
+    pair = F.dense_rank().over(Window.partitionBy(*keys).orderBy(~known, *sort_columns(order)))
+    first = F.min("slot").over(Window.partitionBy(*keys, "zip_code"))
+    return (rows.withColumn("slot", F.when(known, pair)).withColumn("slot", first)
+                .where(F.col("slot") <= k).drop("slot"))
 
 
 def victims_at_income_end(spark: SparkSession, data_dir: str, order: Order,
-                          year: int = 2015, k: int = 3,
-                          strategies: dict[str, str] | None = None) -> DataFrame:
-    s = strategies or {}
-    joined = victims_joined(spark, data_dir, year, s)
-    chosen = chosen_zips(joined, order, k)
-    chosen = with_strategy(chosen, s.get("chosen")) if s.get("chosen") else F.broadcast(chosen)
+                          year: int, k: int) -> DataFrame:
+    return (in_end_zips(victims_by_income(spark, data_dir, year), order, k)
+            .groupBy(F.col("vict_descent").alias("victim_descent"))
+            .agg(F.sum("n").alias("victim_count"))
+            .orderBy(F.col("victim_count").desc(), "victim_descent"))
+
+
+def victims_at_income_end_by_joins(spark: SparkSession, data_dir: str, order: Order, year: int,
+                                   k: int, strategies: dict[str, str]) -> DataFrame:
+    """The same report with the chosen ZIPs joined back, each join by its strategy."""
+    joined = victims_joined(spark, data_dir, year, strategies)
+    chosen = with_strategy(chosen_zips(joined, order, k), strategies["chosen"])
     return (joined.join(chosen, "zip_code")  # chosen ZIPs are distinct
                   .groupBy(F.col("vict_descent").alias("victim_descent"))
                   .agg(F.sum("n").alias("victim_count"))
@@ -148,8 +165,8 @@ def victims_income_hinted(spark: SparkSession, data_dir: str, year: int = 2015,
     joins (none, broadcast, merge, shuffle_hash, nested_loop); the rows do
     not depend on the strategies."""
     s = {"geocodes": geocodes_join, "income": income_join, "chosen": chosen_join}
-    top = victims_at_income_end(spark, data_dir, TOP_ORDER, year, k, s)
-    bottom = victims_at_income_end(spark, data_dir, BOTTOM_ORDER, year, k, s)
+    top = victims_at_income_end_by_joins(spark, data_dir, TOP_ORDER, year, k, s)
+    bottom = victims_at_income_end_by_joins(spark, data_dir, BOTTOM_ORDER, year, k, s)
     return (top.select(F.lit("top").alias("income_end"), "*")
                .unionByName(bottom.select(F.lit("bottom").alias("income_end"), "*")))
 
@@ -163,13 +180,12 @@ VICTIMS_INCOME_HINTED_SQL = (
 def zip_income_ranking(spark: SparkSession, data_dir: str, year: int = 2015) -> DataFrame:
     """ZIPs with victims that year, ranked by parsed income, richest first,
     with the joined victim rows of each ZIP."""
-    joined = victims_joined(spark, data_dir, year)
-    rows = joined.groupBy("zip_code").agg(F.sum("n").alias("victim_rows"))
-    pairs = (joined.where(F.col("median_income").isNotNull())
-                   .select("zip_code", "median_income").distinct())
+    pairs = (victims_by_income(spark, data_dir, year)
+             .groupBy("zip_code", "median_income").agg(F.sum("n").alias("n"))
+             .withColumn("victim_rows", F.sum("n").over(Window.partitionBy("zip_code")))
+             .where(F.col("median_income").isNotNull()))
     w = Window.orderBy(*sort_columns(TOP_ORDER))
     return (pairs.withColumn("income_rank", F.row_number().over(w))
-                 .join(rows, "zip_code")
                  .select("zip_code", "median_income", "income_rank", "victim_rows"))
 
 
@@ -191,16 +207,12 @@ FROM p JOIN r USING (zip_code)
 
 def victims_income_by_year(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The top- and bottom-income victim breakdown for every year at once."""
-    joined = victims_joined(spark, data_dir, None)
-    ends = []
-    for end, order in (("top", TOP_ORDER), ("bottom", BOTTOM_ORDER)):
-        chosen = chosen_zips(joined, order, k, by_year=True)
-        ends.append(joined.join(chosen, ["year", "zip_code"], "left_semi")
-                          .groupBy("year", F.col("vict_descent").alias("victim_descent"))
-                          .agg(F.sum("n").alias("victim_count"))
-                          .select("year", F.lit(end).alias("income_end"),
-                                  "victim_descent", "victim_count"))
-    return ends[0].unionByName(ends[1])
+    rows = victims_by_income(spark, data_dir, None)
+    ends = [in_end_zips(rows, order, k, ("year",)).withColumn("income_end", F.lit(end))
+            for end, order in (("top", TOP_ORDER), ("bottom", BOTTOM_ORDER))]
+    return (ends[0].unionByName(ends[1])
+            .groupBy("year", "income_end", F.col("vict_descent").alias("victim_descent"))
+            .agg(F.sum("n").alias("victim_count")))
 
 
 # DuckDB oracle: both income ends for every year.
