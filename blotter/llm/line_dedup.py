@@ -1,43 +1,47 @@
 """Remove passages of several lines that other documents already have.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of
-neighbouring lines says so.  The cuts depend on nearby lines only, so a passage
-is cut alike wherever it stands, and lines put in before it don't shift them.
-Chunks meet by digest; before one is removed, the bytes behind its digest are
-compared as well.
+Every two neighbouring lines of text make a pair.  A pair that occurs before
+goes with both its lines, so a repeated passage of two lines or more goes as a
+whole, wherever it stands and whatever surrounds it.  Blank lines don't count
+and go with the line before them.  Pairs meet by a cryptographic digest, which
+stands for equal text.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.texts import column_texts, slices
 from blotter.session import ensure_checkpoint_dir
 
-WINDOW = 2  # lines that decide about a cut after them
-MEAN_LINES = 3
+DIGEST_BYTES = 24
+BATCH_PAIRS = 100_000
 _KEY = ["_id", "_text"]
 
 
 def line_chunks(text: str) -> list[tuple[int, int]]:
-    """The text's chunks as spans of code points, line breaks included."""
-    lines = text.split("\n")
-    ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)) + 1)
-    ends[-1] -= 1
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(x) for x in lines), np.uint64, len(lines))
-    rolling = np.zeros_like(hashes)
-    for i in range(WINDOW):
-        rolling[i:] = rolling[i:] * np.uint64(0x100000001B3) + hashes[:len(hashes) - i]
-    rolling = (rolling ^ rolling >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
-    cuts = ends[:-1][(rolling[:-1] >> np.uint64(32)) % np.uint64(MEAN_LINES) == 0].tolist()
-    edges = [0, *cuts, int(ends[-1])]
-    return list(zip(edges, edges[1:]))
+    """The text's lines as spans of code points, each with its line break and
+    the blank lines after it; the first has those before it too."""
+    begins, at = [], 0
+    for line in text.split("\n"):
+        if line.strip():
+            begins.append(at)
+        at += len(line) + 1
+    begins[:1] = [0]
+    return list(pairwise([*begins, len(text)]))
+
+
+def _line_pairs(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Begin, end and digest of every two neighbouring lines."""
+    lines = [line.encode() for line in text.split("\n") if line.strip()]
+    for ((begin, _), (_, end)), pair in zip(pairwise(line_chunks(text)), pairwise(lines)):
+        yield begin, end, hashlib.blake2b(b"\n".join(pair), digest_size=DIGEST_BYTES).digest()
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -47,69 +51,68 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of at least two lines with text that occur before, in the order of
-    doc_id and place: _id, _text, begin, end and digest."""
+    """Pairs of lines that occur before, in the order of doc_id and place:
+    _id, _text, begin and end.  Pairs that overlap their first occurrence, as in
+    three equal lines, don't count."""
     ensure_checkpoint_dir(docs.sparkSession)
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], [*_KEY, "begin", "end", "digest"])
+
+        rows = []
         for part in slices(batches, "text"):
-            rows = []
             for doc, key, text in zip(part.column("_id").to_pylist(), part.column("_text").to_pylist(),
                                       column_texts(part, "text")):
-                for begin, end in line_chunks(text) if "\n" in text else ():
-                    chunk = text[begin:end]
-                    if sum(map(bool, map(str.strip, chunk.split("\n")))) > 1:
-                        # The last chunk of a text lacks the line break.
-                        rows.append((doc, key, begin, end, xxhash.xxh3_128_digest(chunk.removesuffix("\n"))))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
-                                                 [*_KEY, "begin", "end", "digest"])
-
-    chunks = (_keyed(docs).select(*_KEY, "text")
-              .mapInArrow(cut, "_id long, _text long, begin long, end long, digest binary").checkpoint())
-    first = chunks.groupBy("digest").agg(F.count("*").alias("_n"), F.min(F.struct(*_KEY, "begin")).alias("_first"))
-    return chunks.join(first.where("_n > 1"), "digest").select(
-        *_KEY, "begin", "end", "digest", (F.struct(*_KEY, "begin") != F.col("_first")).alias("again")).checkpoint()
-
-
-def _with_spans(rows: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
-    spans = chunks.groupBy(*_KEY).agg(F.sort_array(F.collect_set(F.struct("begin", "end", "digest"))).alias("_spans"))
-    return rows.join(spans, _KEY, how)
+                for pair in _line_pairs(text):
+                    rows.append((doc, key, *pair))
+                    if len(rows) == BATCH_PAIRS:
+                        yield batch()
+                        rows.clear()
+        if rows:
+            yield batch()
+
+    pairs = (_keyed(docs).select(*_KEY, "text")
+             .mapInArrow(cut, "_id long, _text long, begin long, end long, digest binary").checkpoint())
+    first = pairs.groupBy("digest").agg(F.count("*").alias("_n"), F.min(F.struct(*_KEY, "begin", "end")).alias("_first"))
+    # The first occurrence itself begins before its own end.
+    again = F.struct(*_KEY, "begin") >= F.struct(*(F.col(f"_first.{c}").alias(c) for c in _KEY),
+                                                 F.col("_first.end").alias("begin"))
+    return pairs.join(first.where("_n > 1"), "digest").where(again).select(*_KEY, "begin", "end")
+
+
+def _joined(spans: list[dict]) -> list[list[int]]:
+    """Sorted spans with those that touch or overlap made one."""
+    out: list[list[int]] = []
+    for s in spans:
+        if out and s["begin"] <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], s["end"])
+        else:
+            out.append([s["begin"], s["end"]])
+    return out
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Remove every repeated chunk but its first occurrence from ``text``.
+    """Remove every repeated passage of two lines or more but its first
+    occurrence from ``text``.
 
     All rows and columns stay.  A column n_chars is set to the new length where
-    there is one; ``removed_chunks`` is added.  Rows repeated with id and text
-    keep the same text; null and empty texts stay as they are.  Chunks whose
-    digest stands for different bytes are left alone."""
+    there is one; ``removed_chunks`` (runs of lines) is added.  Rows repeated with
+    id and text keep the same text; null and empty texts stay as they are."""
     columns = [c for c in docs.columns if c != "removed_chunks"]
-    rows = _keyed(docs.select(columns))
-    chunks = repeated_chunks(docs)
-
-    def texts(batches) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            found = {(s["digest"], text[s["begin"]:s["end"]].removesuffix("\n"))
-                     for text, spans in zip(column_texts(part, "text"), part.column("_spans").to_pylist())
-                     for s in spans}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([d for d, _ in found], pa.binary()), pa.array([t for _, t in found], pa.string())],
-                ["digest", "chunk"])
-
-    differing = (_with_spans(rows.select(*_KEY, "text"), chunks, "inner").select("text", "_spans")
-                 .mapInArrow(texts, "digest binary, chunk string")
-                 .groupBy("digest").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a != b"))
-    marked = _with_spans(rows, chunks.where("again").join(differing, "digest", "left_anti"), "left")
+    spans = repeated_chunks(docs).groupBy(*_KEY).agg(
+        F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("_spans"))
+    marked = _keyed(docs.select(columns)).join(spans, _KEY, "left")
     names = [*columns, "removed_chunks"]
 
     def remove(batches) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             new, counts = part.column("text").to_pylist(), []
             for i, spans in enumerate(part.column("_spans").to_pylist()):
-                counts.append(len(spans or ()))
-                if spans:
-                    edges = [0, *(e for s in spans for e in (s["begin"], s["end"])), len(new[i])]
+                runs = _joined(spans or [])
+                counts.append(len(runs))
+                if runs:
+                    edges = [0, *(e for run in runs for e in run), len(new[i])]
                     new[i] = "".join(new[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
             held = {c: part.column(c) for c in columns} | {"text": pa.array(new, pa.string()),
                                                            "removed_chunks": pa.array(counts, pa.int64())}

@@ -28,6 +28,17 @@ def test_repeated_line_chunks_go_from_later_documents(spark):
     assert line_dedup.remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_go_whole(spark):
+    own = {i: [f"document {i} has line {j} alone" for j in range(4)] for i in range(60)}
+    shared = [[f"passage {k} holds line {j}" for j in range(2 + k % 4)] for k in range(10)]
+    rows = [(i, "\n".join([*own[i][:i % 4], *shared[i % 10], *own[i][i % 4:]])) for i in own]
+    rows += [(100, rows[0][1]), (101, "same\nsame\nsame"), (102, "a b\n\nc d\nelse\na b\nc d")]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, TEXT)).collect()}
+    for i, text in rows[:60]:
+        assert found[i].split() == (text if i < 10 else "\n".join(own[i])).split()
+    assert (found[100], found[101], found[102]) == ("", "same\nsame\nsame", "a b\n\nc d\nelse\n")
+
+
 def test_chunks_cover_a_text_and_ignore_what_stands_before():
     lines = [f"line {i * i % 97}" for i in range(200)]
     text = "\n".join(lines)
