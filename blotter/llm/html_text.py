@@ -1,10 +1,9 @@
 """The main text of web pages, without what surrounds it.
 
-A page is cut into blocks at its block-level tags.  A first pass decides each
-block by itself: by the part of the page that it stands in, and where the page
-marks no article, by length, share of link text and share of stop words.  Short
-blocks say too little, so a second pass gives each the label of its nearest
-decided neighbour.
+A page is cut into blocks at its block-level tags.  Side parts such as menus go.
+An article with text beside its links stays as a whole.  Any other block is first
+decided by itself: by length, share of link text and share of stop words.  Blocks
+that say too little then get the label of their nearest decided neighbour.
 """
 
 from __future__ import annotations
@@ -59,7 +58,7 @@ FEW_STOP_WORDS, MANY_STOP_WORDS = 0.2, 0.3
 class Block:
     text: str
     link_share: float
-    article: bool
+    article: int  # number of the outermost article around it, from 1; 0 outside
     side: bool
 
 
@@ -73,13 +72,14 @@ def page_blocks(page: str) -> list[Block]:
     texts: list[str] = []
     linked = 0
     in_link = own_side = False
-    # Open parts: tag, inside an article, inside a side part.
-    parts: list[tuple[str, bool, bool]] = []
+    articles = 0
+    # Open parts: tag, number of the article around it, inside a side part.
+    parts: list[tuple[str, int, bool]] = []
 
     def close() -> None:
         nonlocal linked
         if text := " ".join("".join(texts).split()):
-            article, side = parts[-1][1:] if parts else (False, False)
+            article, side = parts[-1][1:] if parts else (0, False)
             blocks.append(Block(text, min(1.0, linked / len(text)), article, side or own_side))
         texts.clear()
         linked = 0
@@ -111,49 +111,63 @@ def page_blocks(page: str) -> list[Block]:
                         del parts[i:]
                         break
             else:
-                article, side = parts[-1][1:] if parts else (False, False)
+                article, side = parts[-1][1:] if parts else (0, False)
                 begins = tag in ("article", "main")
                 if begins and side and all(t == "form" for t, _, s in parts if s):
                     side = False  # some pages are one large form
                 side = side or _is_side(mark["attributes"]) or tag in _SIDE_PARTS and not (article and tag == "header")
-                parts.append((tag, article or begins, side))
+                if begins and not article:
+                    article = articles = articles + 1
+                parts.append((tag, article, side))
     add(page[at:])
     close()
     return blocks
 
 
-def _decide(block: Block, marked: bool) -> bool | None:
-    """Whether a block belongs to the main text; None if it is too short to say."""
-    if block.side:
-        return False
-    if marked:
-        return block.article
+def _stop_word_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+
+def _decide(block: Block, share: float, listed: bool) -> bool | None:
+    """Whether a block outside articles is main text; None if it can't say.
+
+    ``share`` is that of stop words; it says nothing unless the page's language
+    is ``listed``."""
     if block.link_share > MOST_LINKS:
         return False
     if len(block.text) < SHORT:
         return None
-    words = block.text.lower().split()
-    share = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if share >= MANY_STOP_WORDS or share >= FEW_STOP_WORDS and len(block.text) >= LONG:
+    if not listed or share >= MANY_STOP_WORDS or share >= FEW_STOP_WORDS and len(block.text) >= LONG:
         return True
-    return None if share >= FEW_STOP_WORDS else False
+    return None
 
 
 def main_text(page: str) -> str:
     """The blocks of the main text, joined by an empty line.
 
-    Undecided blocks take the label of the nearest decided one; between two
-    equally near ones, or where none is decided, they stay."""
+    Undecided blocks take the label of the nearest decided one outside articles
+    and side parts; between two equally near ones they stay.  Where none is
+    decided, they stay if no article has text."""
     blocks = page_blocks(page)
-    marked = any(b.article and not b.side for b in blocks)
-    labels = [_decide(b, marked) for b in blocks]
+    # An article of nothing but links is a pointer to another page.
+    articles = {b.article for b in blocks if b.article and not b.side and b.link_share <= MOST_LINKS}
+    prose = {i: _stop_word_share(b.text) for i, b in enumerate(blocks)
+             if not b.side and b.link_share <= MOST_LINKS and len(b.text) >= SHORT}
+    # In other languages than those of the stop words, most text has few of them.
+    known = sum(len(blocks[i].text) for i, share in prose.items() if share >= FEW_STOP_WORDS)
+    listed = 2 * known >= sum(len(blocks[i].text) for i in prose)
+    labels = [None if b.side or b.article else _decide(b, prose.get(i, 0.0), listed) for i, b in enumerate(blocks)]
     before, after = [], []
     for out, order in ((before, labels), (after, labels[::-1])):
-        far, last = len(labels), True
+        far, last = len(labels), not articles
         for label in order:
             far, last = (0, label) if label is not None else (far + 1, last)
             out.append((far, last))
-    kept = [a[1] if a[0] < b[0] else b[1] if b[0] < a[0] else a[1] or b[1] for a, b in zip(before, after[::-1])]
+    near = [a[1] if a[0] < b[0] else b[1] if b[0] < a[0] else a[1] or b[1] for a, b in zip(before, after[::-1])]
+    kept = [not b.side and (b.article in articles if b.article else label) for b, label in zip(blocks, near)]
+    if not any(kept):
+        kept = [not b.side and b.article > 0 for b in blocks]
     return "\n\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 

@@ -121,6 +121,20 @@ def test_main_text(spark, page, text):
     assert (found.text, found.n_chars) == (text, len(text))
 
 
+POLISH = "Rzeka wystąpiła z brzegów wczesnym rankiem, dlatego mieszkańcy miasteczka spędzili cały dzień przy wałach."
+NAMES = "Present: Anna Berg, Carl Dorn, Emil Falk, Greta Holm, Ivar Jung, Karin Lund, Mats Nord, Olga Persson."
+
+
+@pytest.mark.parametrize("page,text", [
+    (f"<nav><a>Start</a></nav><div><a>Jeden</a></div><p>{POLISH}</p><p>{POLISH}</p><footer>x</footer>", f"{POLISH}\n\n{POLISH}"),
+    (f"<p>{STORY}</p><p>{NAMES}</p><p>{NAMES}</p><footer>x</footer>", f"{STORY}\n\n{NAMES}\n\n{NAMES}"),
+    (f"<article><a>Another story</a></article><div><h1>Title</h1><p>{STORY}</p></div>", f"Title\n\n{STORY}"),
+    (f"<p>Menu</p><article><p>{NAMES}</p><p><a>Source</a></p></article><p>Top</p>", f"{NAMES}\n\nSource"),
+    ("<article><a>Only a link</a></article>", "Only a link")])
+def test_main_text_needs_neither_stop_words_nor_an_article(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_section_tokens_add_up_to_the_whole(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = {1: "First line\nsecond  one é\n\n日本語 last", 2: None, 3: "", 4: "\n", 5: "word " * 500}
