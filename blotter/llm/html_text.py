@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from blotter.llm.texts import column_texts, slices
 
-# Elements whose content is never text of the page.
+# Elements whose content is never text of the page; svg and math may close themselves.
 _HIDDEN = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|button|title|audio|video"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<hidden>{_HIDDEN})\b[^>]*+>.*?(?:</(?P=hidden)\s*+>|\Z)"
+    r"|<(?:svg|math)(?=[\s/])(?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+(?<=/)>"
+    rf"|<(?P<hidden>{_HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</(?P=hidden)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+)>"
     r"|</?[a-zA-Z][^>]*+>|<[!?/][^>]*+>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)

@@ -135,6 +135,13 @@ def test_main_text_needs_neither_stop_words_nor_an_article(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("element", [
+    "<svg-icon name=x></svg-icon>", "<video-player></video-player>", "<title-bar/>", "<svg class='a>b' />", "<math/>",
+    "<svg viewBox='0 0 1 1'><path d=''/><text>hidden</text></svg>", "<script>hidden</script >"])
+def test_text_goes_on_after_an_element_without_text(element):
+    assert html_text.main_text(f"<article><p>{STORY}</p>{element}<p>{NAMES}</p></article>") == f"{STORY}\n\n{NAMES}"
+
+
 def test_section_tokens_add_up_to_the_whole(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = {1: "First line\nsecond  one é\n\n日本語 last", 2: None, 3: "", 4: "\n", 5: "word " * 500}
