@@ -27,7 +27,8 @@ _MARKUP = re.compile(
     rf"|<(?P<hidden>{_HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</(?P=hidden)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+)>"
     r"|</?[a-zA-Z][^>]*+>|<[!?/][^>]*+>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ARTICLE = re.compile(r"<article[\s>]", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 # Elements that must be closed and may hold blocks.
 _PARTS = frozenset("""article aside blockquote center details dialog div dl fieldset figure footer form header
@@ -35,13 +36,15 @@ _PARTS = frozenset("""article aside blockquote center details dialog div dl fiel
 _BLOCKS = _PARTS | frozenset("""address body caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr html legend li option p
     pre summary tbody td tfoot th thead tr""".split())
 _SIDE_PARTS = frozenset("aside dialog footer form header menu nav".split())
-# Words in class, id and role names of parts that are not the article.
-_SIDE_NAMES = re.compile(
-    r"(?!(?:has|with|no|without)[-_])(?:.*[-_])?(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?"
-    r"|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|login|masthead|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promos?|promoted|promotion|recommended"
-    r"|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|subscription"
-    r"|toolbar)(?:[-_].*)?", re.I)
+# Words in class, id and role names of parts that may not be the article.
+_SIDE_WORDS = ("ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|commentlist|complementary"
+               "|consent|contentinfo|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation"
+               "|newsletter|notices?|pager|pagination|popup|promos?|promoted|promotion|recommended|related|replies"
+               "|respond|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|subscription|toolbar")
+_SIDE_WORD = re.compile(_SIDE_WORDS, re.I)
+_SIDE_NAME = re.compile(rf"(?!(?:has|with|no|without)[-_])(?!.*[-_](?:open|closed|enabled|disabled)\Z)"
+                        rf"(?:.*[-_])?(?:{_SIDE_WORDS})(?:[-_].*)?", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
@@ -63,8 +66,57 @@ class Block:
     side: bool
 
 
-def _is_side(attributes: str) -> bool:
-    return any(_SIDE_NAMES.fullmatch(name) for found in _NAMES.findall(attributes) for name in "".join(found).split())
+@dataclass
+class _Named:
+    """A part with the name of a side part, and what its blocks add up to."""
+
+    parent: int  # the next such part around it, or -1
+    inside: bool  # an article
+    begin: int
+    end: int = 0
+    size: int = 0
+    linked: float = 0.0
+    around: bool = False  # the first article
+    side: bool = False
+
+
+def _has_side_name(attributes: str, ids: bool = True, whole: bool = False) -> bool:
+    pattern = _SIDE_WORD if whole else _SIDE_NAME
+    return any(pattern.fullmatch(name) for key, *found in _NAMES.findall(attributes) if ids or key.lower() != "id"
+               for name in "".join(found).split())
+
+
+def _mark_named(blocks: list[Block], names: list[int], named: list[_Named]) -> None:
+    """Mark the blocks of named parts as side where links or place agree.
+
+    Inside an article, or with text before and after where none is marked, a part
+    is side if much of it is links.  Elsewhere it is, unless it surrounds the article."""
+    for i, (block, name) in enumerate(zip(blocks, names)):
+        if name >= 0 and not block.side:
+            part = named[name]
+            part.end = i + 1
+            part.size += len(block.text)
+            part.linked += len(block.text) * block.link_share
+    for part in reversed(named):
+        if part.parent >= 0:
+            outer = named[part.parent]
+            outer.end = max(outer.end, part.end)
+            outer.size += part.size
+            outer.linked += part.linked
+            outer.around |= part.around
+    free = [i for i, (b, name) in enumerate(zip(blocks, names))
+            if name < 0 and not b.side and b.link_share <= MOST_LINKS and len(b.text) >= SHORT]
+    total = sum(len(b.text) for b in blocks if not b.side)
+    marked = any(b.article for b in blocks)
+    for part in named:
+        if part.inside or not marked and free and free[0] < part.begin and part.end <= free[-1]:
+            part.side = part.linked > MOST_LINKS * part.size
+        else:
+            most = 2 * part.size > total
+            part.side = not (most and (part.around if marked else not free or part.begin < free[0]))
+        part.side |= part.parent >= 0 and named[part.parent].side
+    for block, name in zip(blocks, names):
+        block.side |= name >= 0 and named[name].side
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -72,16 +124,23 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     texts: list[str] = []
     linked = 0
-    in_link = own_side = False
+    in_link = False
     articles = 0
-    # Open parts: tag, number of the article around it, inside a side part.
-    parts: list[tuple[str, int, bool]] = []
+    has_article = _ARTICLE.search(page) is not None
+    named: list[_Named] = []
+    names: list[int] = []  # for each block, the named part around it
+    own = -1
+    # Open parts: tag, number of the article around it, inside a side part,
+    # named part around it, inside the element that holds the story.
+    parts: list[tuple[str, int, bool, int, bool]] = []
+    outside = ("", 0, False, -1, False)
 
     def close() -> None:
         nonlocal linked
         if text := " ".join("".join(texts).split()):
-            article, side = parts[-1][1:] if parts else (0, False)
-            blocks.append(Block(text, min(1.0, linked / len(text)), article, side or own_side))
+            _, article, side, name, _ = parts[-1] if parts else outside
+            blocks.append(Block(text, min(1.0, linked / len(text)), article, side))
+            names.append(own if own >= 0 else name)
         texts.clear()
         linked = 0
 
@@ -103,25 +162,35 @@ def page_blocks(page: str) -> list[Block]:
             texts.append(" ")
         elif tag in _BLOCKS:
             close()
-            in_link = own_side = False
+            in_link, own = False, -1
+            _, article, side, name, inside = parts[-1] if parts else outside
             if tag not in _PARTS:
-                own_side = not mark["end"] and tag not in ("body", "html") and _is_side(mark["attributes"])
+                if not mark["end"] and tag not in ("body", "html") and _has_side_name(mark["attributes"], tag not in _HEADINGS):
+                    own = len(named)
+                    named.append(_Named(name, inside, len(blocks)))
             elif mark["end"]:
                 for i in range(len(parts) - 1, -1, -1):
                     if parts[i][0] == tag:
                         del parts[i:]
                         break
             else:
-                article, side = parts[-1][1:] if parts else (0, False)
                 begins = tag in ("article", "main")
-                if begins and side and all(t == "form" for t, _, s in parts if s):
+                if begins and side and all(p[0] == "form" for p in parts if p[2]):
                     side = False  # some pages are one large form
-                side = side or _is_side(mark["attributes"]) or tag in _SIDE_PARTS and not (article and tag == "header")
+                side = side or tag in _SIDE_PARTS and not (article and tag == "header")
+                # Ids of sections are mostly made from their headings.
+                ids = tag != "section" or not inside and has_article
+                if _has_side_name(mark["attributes"], ids, whole=begins):
+                    named.append(_Named(name, inside, len(blocks)))
+                    name = len(named) - 1
                 if begins and not article:
                     article = articles = articles + 1
-                parts.append((tag, article, side))
+                    if article == 1 and name >= 0:
+                        named[name].around = True
+                parts.append((tag, article, side, name, inside or tag == "article" or tag == "main" and not has_article))
     add(page[at:])
     close()
+    _mark_named(blocks, names, named)
     return blocks
 
 

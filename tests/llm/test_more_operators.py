@@ -142,6 +142,22 @@ def test_text_goes_on_after_an_element_without_text(element):
     assert html_text.main_text(f"<article><p>{STORY}</p>{element}<p>{NAMES}</p></article>") == f"{STORY}\n\n{NAMES}"
 
 
+LINKS = "<a>One more story</a> <a>Yet another story</a>"
+
+
+@pytest.mark.parametrize("page,text", [
+    (f"<article class='post comments-open'><p>{STORY}</p></article>", STORY),
+    (f"<article><section id=related-work><h2 id=search>Search</h2><p>{STORY}</p></section></article>", f"Search\n\n{STORY}"),
+    (f"<article><p>{STORY}</p><div class=related>{LINKS}</div><p>{NAMES}</p></article>", f"{STORY}\n\n{NAMES}"),
+    (f"<main><article><p>{STORY}</p></article><div id=comments><article><p>{STORY}</p></article></div></main>", STORY),
+    (f"<div class=cookie-notice>{STORY}</div><p>{STORY}</p><div class=share-text>{NAMES}</div><p>{STORY}</p>",
+     f"{STORY}\n\n{NAMES}\n\n{STORY}"),
+    (f"<div class=sidebar-right><article><p>{STORY}</p></article></div>", STORY),
+    (f"<section id=search><p>{STORY}</p></section><div class=comments>{NAMES}</div>", STORY)])
+def test_names_mark_side_parts_only_where_links_or_place_agree(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_section_tokens_add_up_to_the_whole(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = {1: "First line\nsecond  one é\n\n日本語 last", 2: None, 3: "", 4: "\n", 5: "word " * 500}
