@@ -9,6 +9,11 @@ dropped.  Then the text around each remaining name goes to the shard of that nam
 where a suffix array puts equal strings side by side and shows which document
 has each first.  What it finds goes back to the documents.
 
+A group of documents sends each piece of text once, with the least id it has
+there, and keeps the other places to itself.  Where many groups have a name, the
+text around a common sentence would still fill its shard; strings of such names
+go to shards by a hash of their own.
+
 Documents are handled in groups of some megabytes, exact copies once.  The
 groups' texts are shuffled once and used by all three passes.
 """
@@ -31,6 +36,7 @@ GROUP_BYTES = 4 << 20
 # Input text for each shard; sorting takes about 100 bytes for each of its own.
 SHARD_BYTES = 2 << 20
 PART_BYTES = 1 << 20  # text whose names are computed at once
+COMMON = 64  # a name that groups report more often than this is common
 NO_ID = np.iinfo(np.int64).max
 ADDED = ("n_bytes", "n_removed", "n_spans")
 _NOTES = "_group long, copy long, data binary, more binary"
@@ -68,6 +74,25 @@ def _names(text: np.ndarray) -> np.ndarray:
     return (least ^ least >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
 
 
+def _equal_strings(text: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of ``places`` by a hash of the strings of LENGTH bytes there, the
+    hashes, and for each the first in this order with the same string."""
+    words = _words_at(text)
+    offsets = (*range(0, LENGTH - 8, 8), LENGTH - 8)
+    hashes = np.zeros(len(places), np.uint64)
+    for at in offsets:
+        hashes = (hashes ^ words[places + at]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    order = np.argsort(hashes, kind="stable")
+    hashes, places, own = hashes[order], places[order], np.arange(len(order))
+    first = np.maximum.accumulate(np.where(np.append(True, hashes[1:] != hashes[:-1])[:len(own)], own, 0))
+    same = np.ones(len(own), bool)
+    for at in offsets:
+        same &= words[places + at] == words[places[first] + at]
+    return order, hashes, np.where(same, first, own)
+
+
 def suffix_order(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Sort the strings of ``length`` bytes at ``starts``.
 
@@ -142,6 +167,13 @@ class _Group:
                 yield doc[new], places[new], places[last], names[new]
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each begin on, ``sizes`` of them, in a row."""
     sizes = sizes.astype(np.int64)
@@ -214,40 +246,84 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
         parts = [np.frombuffer(n, "<u4") for n in rows.column("names").to_pylist()]
         names = np.sort(np.concatenate(parts))
         shared = np.unique(names[1:][names[1:] == names[:-1]])
-        bucket = np.array([rows.column("bucket")[0].as_py()], "<i8").tobytes()
-        places = [np.minimum(np.searchsorted(shared, p), len(shared) - 1) for p in parts]
-        own = [p[shared[at] == p].tobytes() if len(shared) else b"" for p, at in zip(parts, places)]
-        return _table({"_group": rows.column("_group").to_pylist(), "copy": [None] * len(own), "data": own,
-                       "more": [bucket] * len(own)}, _NOTE_TYPES)
+        common = np.unique(names[COMMON:][names[COMMON:] == names[:-COMMON]])
+        bucket = rows.column("bucket")[0].as_py()
+        out = {"_group": [], "data": [], "more": []}
+        for group, own in zip(rows.column("_group").to_pylist(), parts):
+            own = own[_among(own, shared)]
+            often = _among(own, common)
+            for flag, data in enumerate((own[~often], own[often])):
+                if len(data):
+                    out["_group"].append(group)
+                    out["data"].append(data.tobytes())
+                    out["more"].append(np.array([bucket, flag], "<i8").tobytes())
+        return _table(out | {"copy": [None] * len(out["data"])}, _NOTE_TYPES)
 
     def send(docs: pa.Table, notes: pa.Table) -> pa.Table:
         """The text around shared names, for the shards of these names."""
         held = _Group(docs, notes)
-        shared = [np.frombuffer(d, "<u4").astype(np.uint64) | np.uint64(np.frombuffer(b, "<i8")[0] << 32)
-                  for d, b in zip(notes.column("data").to_pylist(), notes.column("more").to_pylist()) if b]
+        shared: tuple[list, list] = ([], [])
+        for data, more in zip(notes.column("data").to_pylist(), notes.column("more").to_pylist()):
+            if more:
+                bucket, flag = np.frombuffer(more, "<i8")
+                shared[flag].append(np.frombuffer(data, "<u4").astype(np.uint64) | np.uint64(bucket << 32))
         out = {k: [] for k in _TEXT_TYPES}
-        if shared:
-            shared = np.sort(np.concatenate(shared))
-            kept = []
-            for doc, begin, last, names in held.runs():
-                keys = names >> np.uint64(64 - bits) << np.uint64(32) | names << np.uint64(bits) >> np.uint64(32)
-                at = np.minimum(np.searchsorted(shared, keys), len(shared) - 1)
-                hit = shared[at] == keys
-                kept.append((doc[hit], begin[hit], last[hit], names[hit]))
-            doc, begin, last, names = (np.concatenate(c) for c in zip(*kept))
+        if not any(shared):
+            return _table(out, _TEXT_TYPES)
+        group = docs.column("_group")[0].as_py()
+
+        def add(*row) -> None:
+            for k, v in zip(out, row):
+                out[k].append(v)
+
+        def deliver(doc, begin, last, names, first) -> None:
+            """Send pieces that are their own first; note the places of others."""
+            ids, own = held.ids[doc], np.arange(len(doc))
+            later, same = ids > ids[first], (ids == ids[first]) & (first != own)
+            # An earlier document of the group has the whole piece, or the same one does.
+            add(-1 - group, group, np.stack([begin[first[same]], begin[same], (last - begin)[same] + 1]).tobytes(),
+                begin[later].tobytes(), last[later].tobytes(), b"")
+            sent = first == own
+            ids, begin, names, sizes = ids[sent], begin[sent], names[sent], (last - begin)[sent] + LENGTH
+            for shard, part in _by_bucket(names, bits):
+                n = sizes[part]
+                add(shard, group, ids[part].tobytes(), begin[part].tobytes(), n.astype("<i4").tobytes(),
+                    held.text[_ranges(begin[part], n)].tobytes())
+
+        known = [np.sort(np.concatenate(s)) if s else np.zeros(0, np.uint64) for s in shared]
+        kept: tuple[list, list] = ([], [])
+        for doc, begin, last, names in held.runs():
+            keys = names >> np.uint64(64 - bits) << np.uint64(32) | names << np.uint64(bits) >> np.uint64(32)
+            for own, found in zip(kept, known):
+                if len(found):
+                    hit = _among(keys, found)
+                    own.append((doc[hit], begin[hit], last[hit], names[hit]))
+        if kept[0]:
+            doc, begin, last, names = (np.concatenate(c) for c in zip(*kept[0]))
             order = np.argsort(names, kind="stable")
             doc, begin, last, names = doc[order], begin[order], last[order], names[order]
-            sizes = last - begin + LENGTH
-            for shard, own in _by_bucket(names, bits):
-                n = sizes[own]
-                row = (shard, docs.column("_group")[0].as_py(), held.ids[doc[own]].tobytes(), begin[own].tobytes(),
-                       n.astype("<i4").tobytes(), held.text[_ranges(begin[own], n)].tobytes())
-                for k, v in zip(out, row):
-                    out[k].append(v)
+            first, pieces = np.arange(len(names)), {}
+            tied = names[1:] == names[:-1]
+            for i in np.flatnonzero(np.append(False, tied) | np.append(tied, False)) if len(names) else ():
+                first[i] = pieces.setdefault(held.text[begin[i]:last[i] + LENGTH].tobytes(), i)
+            deliver(doc, begin, last, names, first)
+        if kept[1]:
+            doc, begin, last, _ = (np.concatenate(c) for c in zip(*kept[1]))
+            doc, places = np.repeat(doc, last - begin + 1), _ranges(begin, last - begin + 1)
+            order, names, first = _equal_strings(held.text, places)
+            deliver(doc[order], places[order], places[order], names, first)
         return _table(out, _TEXT_TYPES)
 
     def find(rows: pa.Table) -> pa.Table:
-        """Which strings an earlier document has, by the shard's suffix array."""
+        """Which strings an earlier document has, by the shard's suffix array.
+
+        What a group noted for itself passes through, under a number below 0."""
+        if rows.column("shard")[0].as_py() < 0:
+            groups, none = rows.column("_group").to_pylist(), [None] * rows.num_rows
+            return _table({"_group": groups * 2, "copy": none * 2,
+                           "data": rows.column("places").to_pylist() + rows.column("ids").to_pylist(),
+                           "more": rows.column("sizes").to_pylist() + none}, _NOTE_TYPES)
+
         def column(name: str, kind) -> np.ndarray:
             return np.concatenate([np.frombuffer(x, kind) for x in rows.column(name).to_pylist()])
 
@@ -287,11 +363,19 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
     def remove(docs: pa.Table, notes: pa.Table) -> pa.Table:
         held = _Group(docs, notes)
         edges = np.zeros(len(held.text) + 1, np.int64)
-        for begin, last in zip(notes.column("data").to_pylist(), notes.column("more").to_pylist()):
+        equal = []
+        for copy, data, last in zip(*(notes.column(c).to_pylist() for c in ("copy", "data", "more"))):
             if last:
-                np.add.at(edges, np.frombuffer(begin, "<i8"), 1)
-                np.add.at(edges, np.frombuffer(last, "<i8") + LENGTH, -1)
-        gone = np.cumsum(edges[:-1]) > 0
+                np.add.at(edges, np.frombuffer(data, "<i8"), 1)
+                np.add.at(edges, np.frombuffer(last, "<i8") + 1, -1)
+            elif copy is None and data:
+                equal.append(np.frombuffer(data, "<i8").reshape(3, -1))
+        starts = np.cumsum(edges[:-1]) > 0
+        for first, other, n in equal:
+            starts[_ranges(other, n)] = starts[_ranges(first, n)]
+        gone = np.cumsum(starts)
+        gone[LENGTH:] -= gone[:-LENGTH].copy()
+        gone = gone > 0
         rows = []
         for a, b, copy in zip(held.begins, held.ends, held.copies):
             own = gone[a:b] | (copy and b - a >= LENGTH)

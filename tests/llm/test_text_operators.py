@@ -30,6 +30,31 @@ def test_repeated_bytes_match_brute_force(docs):
         assert found[i].n_removed == len(gone)
 
 
+@pytest.mark.parametrize("common", [1, 64])
+def test_a_common_sentence_does_not_fill_one_task(spark, monkeypatch, common):
+    monkeypatch.setattr(suffix_dedup, "COMMON", common)
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 20_000)
+    order = suffix_dedup.suffix_order
+
+    def bounded(text, starts):
+        assert len(text) < (8_000 if common == 1 else 200_000)
+        return order(text, starts)
+
+    monkeypatch.setattr(suffix_dedup, "suffix_order", bounded)
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 500)
+    rows = [(i // 2, f"{hash((i, 1)):x} {PASSAGE} {hash((i, 2)):x} {PASSAGE * (i % 3)}") for i in range(1200)]
+    first = {}
+    for i, text in rows:
+        for p in range(len(text) - 49):
+            first.setdefault(text[p:p + 50], i)
+    expected = []
+    for i, text in rows:
+        gone = {q for p in range(len(text) - 49) if first[text[p:p + 50]] < i for q in range(p, p + 50)}
+        expected.append((i, "".join(c for q, c in enumerate(text) if q not in gone)))
+    found = suffix_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == sorted(expected)
+
+
 def test_packing_keeps_every_id_without_gaps(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
