@@ -71,12 +71,12 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 5_000,
     """Fit the model on rows of text and lang; rows with a null in either are
     left out.
 
-    About ``docs_per_language`` texts of each language are used, chosen by a
-    hash of the text; of these, the ``words_per_language`` most frequent words.
+    About ``docs_per_language`` different texts of each language are used, chosen
+    by a hash of the text, copies once; of these, the ``words_per_language`` most frequent words.
     Both bound the model, which goes to every worker."""
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
     rows = rows.withColumn("_key", F.xxhash64("text").cast("double") / 2.0 ** 64 + 0.5)
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    sizes = rows.select("lang", "_key").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()
     if not sizes:
         return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, docs_per_language / r.n)])
@@ -90,7 +90,7 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 5_000,
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["lang", "word", "n"])
 
-    counted = (rows.where(F.col("_key") < share[F.col("lang")]).select("lang", "text")
+    counted = (rows.where(F.col("_key") < share[F.col("lang")]).select("lang", "text").distinct()
                .mapInArrow(count, "lang string, word string, n long")
                .groupBy("lang", "word").agg(F.sum("n").alias("n")))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")

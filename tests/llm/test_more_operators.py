@@ -64,6 +64,13 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_languages_learn_from_texts_with_many_copies(spark):
+    rows = [("en", f"house water light {w}") for w in ("one", "two", "three") for _ in range(2000)]
+    rows += [("de", "haus wasser licht"), ("de", "haus und licht")]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "lang string, text string"), 4)
+    assert {"house", "haus"} <= model.words.keys()
+
+
 def test_quality_counts_match_plain_rules_and_labels_decide(spark):
     pick = random.Random(5)
     good, bad = "calm river stone garden evening letter".split(), "buy cheap click prize winner now".split()
