@@ -159,7 +159,11 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """Keep documents whose language is clear and set ``lang`` to it.
 
     The model is fitted on the rows that have a ``lang``.  Rows without letters
-    or scoring below ``least_score`` go; all columns stay."""
-    found = identify_languages(docs, train_language_model(docs))
+    or scoring below ``least_score`` go; all columns stay.  Where no row has a
+    ``lang`` to learn from, all documents with letters stay as they are."""
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return (found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
             .withColumn("lang", F.col("lang_pred")).select(docs.columns))

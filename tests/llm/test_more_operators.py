@@ -71,6 +71,11 @@ def test_languages_learn_from_texts_with_many_copies(spark):
     assert {"house", "haus"} <= model.words.keys()
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !?", None), (3, None, None), (4, "é", None)], f"{TEXT}, lang string")
+    assert sorted(r.doc_id for r in language_id.keep_identified(docs).collect()) == [1, 4]
+
+
 def test_quality_counts_match_plain_rules_and_labels_decide(spark):
     pick = random.Random(5)
     good, bad = "calm river stone garden evening letter".split(), "buy cheap click prize winner now".split()
