@@ -1,8 +1,8 @@
 """The text operators applied to the tables of a folder.
 
 Each job is a function (spark, folder) -> DataFrame over the folder's Parquet
-tables documents, pages, labels and embeddings.  Tokenizer files are looked up
-in the folder that TOKENIZER_DIR names.
+tables documents, pages, labels, benchmark and embeddings.  Tokenizer files are
+looked up in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (bpe_codec, html_text, language_id, line_dedup, nearest_vectors, packing, quality, simhash,
-                         suffix_dedup, token_counts)
+from blotter.llm import (bpe_codec, html_text, importance, language_id, line_dedup, nearest_vectors, packing, quality,
+                         simhash, suffix_dedup, token_counts, vector_copies)
 from blotter.sources.tables import read_table
 
 
@@ -80,3 +80,13 @@ def repeated_byte_digests(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return suffix_dedup.remove_repeated_bytes(docs, raw=True).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label that point almost the same way."""
+    return vector_copies.group_near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def sample_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the language of the benchmark."""
+    return importance.resample_towards(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
