@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blotter.functions.geodesy import in_range
+
 # Weapon codes whose decimal text starts with this are firearms (100-199,
 # and also 1, 15 or 1000 should they occur).
 FIREARM_PREFIX = "1"
@@ -28,3 +30,8 @@ def has_known_point(lat: str | Column = "lat", lon: str | Column = "lon") -> Col
     a = F.col(lat) if isinstance(lat, str) else lat
     b = F.col(lon) if isinstance(lon, str) else lon
     return a.isNotNull() & b.isNotNull() & (a != 0) & (b != 0)
+
+
+def is_mapped(lat: str = "lat", lon: str = "lon") -> Column:
+    """A point that can be measured from: both coordinates known and in range."""
+    return has_known_point(lat, lon) & in_range(lat, lon)

@@ -121,3 +121,14 @@ def in_range(lat: str, lon: str) -> Column:
     """Whether a point has a distance to others.  Unlike a test of the distance
     itself, this filter reaches the scan."""
     return F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
+
+
+def surface_point(lat: str, lon: str) -> Column:
+    """A point of the ellipsoid's surface as x, y and z in km from its centre.
+
+    The straight line between two such points is never longer than the way over
+    the surface, so it rules out pairs that are too far apart."""
+    a, e2 = WGS84_A / 1000, WGS84_F * (2 - WGS84_F)
+    phi, lam = F.radians(lat), F.radians(lon)
+    n = a / F.sqrt(1 - e2 * F.sin(phi) * F.sin(phi))
+    return F.array(n * F.cos(phi) * F.cos(lam), n * F.cos(phi) * F.sin(lam), n * (1 - e2) * F.sin(phi))

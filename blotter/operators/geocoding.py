@@ -21,6 +21,8 @@ from blotter.operators.joins import with_strategy
 
 POINT = ["lat", "lon"]
 BUSY_SHARE = 1000  # a point with more than one in so many rows is busy
+BUSY_ROWS = 1_000_000  # a point with fewer rows never is
+SAMPLED = 50  # rows of a busy point that a sample should hold
 SALTS = 64  # tasks that a busy point's rows are dealt over
 
 
@@ -63,15 +65,27 @@ def counts_by_point(df: DataFrame, keys: Sequence[str] = (),
     return df.groupBy(*POINT, *keys).agg(*aggs)
 
 
-def join_on_point(rows: DataFrame, zips: DataFrame, spread: str) -> DataFrame:
-    """Inner join on the point, with busy points dealt over SALTS keys by ``spread``.
-
-    Fewer than BUSY_SHARE points can be busy, so their list is broadcast."""
-    least = rows.count() // BUSY_SHARE
-    busy = F.broadcast(counts_by_point(rows).where(F.col("n") > least)
-                       .select(*POINT, F.lit(True).alias("busy")))
-    dealt = rows.join(busy, POINT, "left").withColumn(
-        "salt", F.when(F.col("busy"), F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int")).otherwise(0))
-    copies = zips.join(busy, POINT, "left").withColumn("salt", F.explode(
+def busy_points(table: DataFrame) -> DataFrame | None:
+    """The points with so many rows of ``table`` that one task should not hold them.
+
+    They are found in a sample; missing one costs time, never rows.  Fewer than
+    BUSY_SHARE points can be busy, so their list stays small."""
+    rows = table.count()
+    if rows <= BUSY_ROWS:
+        return None
+    share = min(1.0, BUSY_SHARE * SAMPLED / rows)
+    often = counts_by_point(table.sample(share, seed=1)).where(F.col("n") >= SAMPLED)
+    return often.orderBy(F.desc("n")).limit(BUSY_SHARE).select(*POINT)
+
+
+def join_on_point(rows: DataFrame, zips: DataFrame, spread: str, busy: DataFrame | None, how: str = "inner") -> DataFrame:
+    """Join on the point, with ``busy`` points and rows without a point dealt over
+    SALTS keys by the column ``spread``."""
+    if busy is None:
+        return rows.join(zips, POINT, how)
+    marked = F.broadcast(busy.withColumn("busy", F.lit(True)))
+    dealt = rows.join(marked, POINT, "left").withColumn("salt", F.when(
+        F.col("busy") | F.col("lat").isNull(), F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int")).otherwise(0))
+    copies = zips.join(marked, POINT, "left").withColumn("salt", F.explode(
         F.when(F.col("busy"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))))
-    return dealt.drop("busy").join(copies.drop("busy"), [*POINT, "salt"]).drop("salt")
+    return dealt.drop("busy").join(copies.drop("busy"), [*POINT, "salt"], how).drop("salt")

@@ -16,6 +16,8 @@ DUCKDB_DATE_TEMPLATE = (
     "THEN CAST(try_strptime(substr({c}, 1, 10), '%m/%d/%Y') AS DATE) END)")
 DUCKDB_OCCURRED = DUCKDB_DATE_TEMPLATE.format(c="date_occ")
 DUCKDB_REPORTED = DUCKDB_DATE_TEMPLATE.format(c="date_rptd")
+# DuckDB: a point that can be measured from.
+DUCKDB_MAPPED = "(lat <> 0 AND lon <> 0 AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)"
 # DuckDB: the day-part rule.
 DUCKDB_DAY_PART = (
     "(CASE WHEN time_occ IS NULL THEN NULL "

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm
 from blotter.operators.geocoding import (
-    POINT, counts_by_point, dedupe_points, income_per_zip, income_values, join_on_point, point_zips,
+    POINT, busy_points, counts_by_point, dedupe_points, income_per_zip, income_values, join_on_point, point_zips,
 )
 from blotter.operators.joins import with_strategy
 from blotter.operators.ranking import Order, sort_columns
@@ -47,7 +47,7 @@ def geocode_incidents(spark: SparkSession, data_dir: str, geocode: str = "all")
 
     The busiest points' rows are dealt over several tasks."""
     rows = incidents(spark, data_dir).select("dr_no", "lat", "lon")
-    joined = (join_on_point(rows, point_zips(geocodes(spark, data_dir), geocode), "dr_no")
+    joined = (join_on_point(rows, point_zips(geocodes(spark, data_dir), geocode), "dr_no", busy_points(rows))
                   .join(income_values(income(spark, data_dir)), "zip_code"))
     return joined.select("dr_no", "lat", "lon", "zip_code", "community", "median_income")
 

@@ -13,19 +13,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def latest_snapshot(spark: SparkSession, table: str) -> str | None:
-    """The folder of the latest complete snapshot, if there is one."""
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders of a pattern whose writing Spark has finished."""
     context = spark.sparkContext
-    done = context._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/snapshot-*/_SUCCESS")
+    done = context._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
     found = done.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(done)
-    return max((f.getPath().getParent().toString() for f in found or ()), default=None)
+    return [f.getPath().getParent().toString() for f in found or ()]
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> str | None:
+    """The folder of the latest complete snapshot, if there is one."""
+    return max(complete_folders(spark, f"{table.rstrip('/')}/snapshot-*"), default=None)
 
 
-def publish_snapshot(df: DataFrame, table: str) -> None:
+def publish_snapshot(df: DataFrame, table: str, partition_by: str | None = None) -> None:
     """Write ``df`` as the table's next snapshot; ``df`` may read the current one."""
     last = latest_snapshot(df.sparkSession, table)
     number = int(last.rsplit("snapshot-", 1)[1].split("-")[0]) + 1 if last else 1
-    df.write.parquet(f"{table.rstrip('/')}/snapshot-{number:09d}-{uuid.uuid4().hex[:8]}")
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(f"{table.rstrip('/')}/snapshot-{number:09d}-{uuid.uuid4().hex[:8]}")
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:

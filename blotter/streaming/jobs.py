@@ -42,7 +42,7 @@ def incident_files(spark: SparkSession, source_dir: str, fmt: str = "parquet",
     return reader.format(fmt).load(source_dir)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -53,7 +53,7 @@ def streaming_ingest_incidents(spark: SparkSession, source_dir: str, target_path
     """Append cleaned rows of every new CSV extract file to the
     year-partitioned table; returns the table."""
     rows = clean_incidents(incident_files(spark, source_dir, "csv", files_per_batch))
-    _run(rows.writeStream.format("parquet").partitionBy("year")
+    run_to_end(rows.writeStream.format("parquet").partitionBy("year")
          .option("checkpointLocation", checkpoint).option("path", target_path)
          .trigger(availableNow=True).start())
     return spark.read.parquet(target_path)
@@ -66,7 +66,7 @@ def _complete_to_table(counts: DataFrame, finish, target_path: str,
     def publish(batch: DataFrame, _batch_id: int) -> None:
         publish_parquet(finish(batch), target_path)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish)
+    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -120,7 +120,7 @@ def streaming_monthly_counts_by_area(spark: SparkSession, source_dir: str,
         (batch.withColumn("batch_id", F.lit(batch_id))
               .write.mode("append").parquet(changes_path))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(append)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(append)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return current_monthly_counts(spark, changes_path)
 
@@ -140,7 +140,7 @@ def streaming_nearest_station(spark: SparkSession, source_dir: str, stations: Da
     rows = incident_files(spark, source_dir).where(is_located("lat")).select("dr_no", "lat", "lon")
     out = with_nearest_station(rows, stations).select(
         "dr_no", "station_id", "division", F.col("nearest_km").alias("distance_km"))
-    _run(out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    run_to_end(out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", target_path).trigger(availableNow=True).start())
     return spark.read.parquet(target_path)
 
@@ -155,6 +155,6 @@ def streaming_dedupe_reports(spark: SparkSession, source_dir: str, target_path:
     the RocksDB state store so it lives on disk."""
     rows = incident_files(spark, source_dir)
     firsts = rows.withColumn("_digest", row_digest(INCIDENT_COLUMNS)).dropDuplicates(["_digest"]).drop("_digest")
-    _run(firsts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    run_to_end(firsts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", target_path).trigger(availableNow=True).start())
     return spark.read.parquet(target_path)

@@ -199,14 +199,15 @@ def test_forecast_follows_the_data_and_beats_the_flat_mean(spark, data_root):
     assert error < flat
 
 
-def test_busy_point_is_dealt_over_tasks(spark):
+def test_busy_point_is_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(geocoding, "BUSY_ROWS", 1000)
     # Made-up incidents: half of them at one point, which has two ZIPs.
     rows = spark.range(8000).selectExpr("id AS dr_no", "if(id % 2 = 0, 34.0D, 34 + id / 10000) AS lat", "-118.0D AS lon")
     zips = rows.select("lat", "lon").distinct().selectExpr("*", "explode(if(lat = 34, array(1, 2), array(3))) AS zip_code")
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = geocoding.join_on_point(rows, zips.hint("merge"), "dr_no")
+        joined = geocoding.join_on_point(rows, zips.hint("merge"), "dr_no", geocoding.busy_points(rows))
         tasks = joined.where("lat = 34").groupBy(F.spark_partition_id()).count().collect()
         assert sum(r["count"] for r in tasks) == 8000 and len(tasks) > 4
         assert max(r["count"] for r in tasks) < 4000
