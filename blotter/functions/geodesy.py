@@ -132,3 +132,8 @@ def surface_point(lat: str, lon: str) -> Column:
     phi, lam = F.radians(lat), F.radians(lon)
     n = a / F.sqrt(1 - e2 * F.sin(phi) * F.sin(phi))
     return F.array(n * F.cos(phi) * F.cos(lam), n * F.cos(phi) * F.sin(lam), n * (1 - e2) * F.sin(phi))
+
+
+def straight_km(a: Column, b: Column) -> Column:
+    """Length of the straight line between two surface points."""
+    return F.sqrt(sum(((a[i] - b[i]) * (a[i] - b[i]) for i in range(3)), F.lit(0.0)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import has_known_point, is_firearm, is_located
-from blotter.functions.geodesy import distance_km, in_range
+from blotter.functions.geodesy import distance_km, in_range, straight_km, surface_point
 from blotter.operators.joins import with_strategy
 from blotter.operators.nearest import collect_sites, sites_within, with_nearest_site
 from blotter.plans.common import occurred_on
@@ -144,11 +144,19 @@ def nearest_distance_by_division(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _paired_rows(spark: SparkSession, data_dir: str, weapon: str, strategy: str) -> DataFrame:
-    """Incident rows joined by ``strategy`` with each of their nearest stations."""
-    table = stations(spark, data_dir)
-    rows = with_nearest_site(located_rows(spark, data_dir, weapon), collect_sites(table), out_ids="tie_ids")
-    table = with_strategy(table.select("station_id", "division"), strategy)
-    return rows.join(table, F.array_contains("tie_ids", F.col("station_id")))
+    """Incident rows joined by ``strategy`` with every station that may be nearest,
+    with the distance to it as nearest_km.
+
+    Stations stand within one join condition: no farther in a straight line than
+    the nearest one by more than the way over the surface can add."""
+    posts = stations(spark, data_dir).where(in_range("station_lat", "station_lon"))
+    posts = posts.withColumn("_to", surface_point("station_lat", "station_lon"))
+    rows = located_rows(spark, data_dir, weapon).where(in_range("lat", "lon")).withColumn("_from", surface_point("lat", "lon"))
+    spots = F.array(*(F.array(*map(F.lit, r[0])) for r in posts.select("_to").collect())).cast("array<array<double>>")
+    rows = rows.withColumn("_least", F.array_min(F.transform(spots, lambda to: straight_km(F.col("_from"), to))))
+    most = F.col("_least") * (1 + F.col("_least") * F.col("_least") / 1e8) + 1e-6
+    pairs = rows.join(with_strategy(posts, strategy), straight_km(F.col("_from"), F.col("_to")) <= most)
+    return pairs.withColumn("nearest_km", distance_km("lat", "lon", "station_lat", "station_lon"))
 
 
 def nearest_distance_hinted(spark: SparkSession, data_dir: str, strategy: str = "none") -> DataFrame:

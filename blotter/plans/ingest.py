@@ -14,7 +14,7 @@ from blotter.sources.csv import (
     read_csv_by_name, read_csv_by_position, read_csv_inferred, read_csv_with_one_header,
     write_csv_with_one_header,
 )
-from blotter.sources.sinks import publish_parquet
+from blotter.sources.snapshots import publish_snapshot, read_snapshot
 from blotter.sources.tables import (
     GEOCODE_FIELDS, INCIDENT_FIELDS, INCOME_FIELDS, STATION_FIELDS,
 )
@@ -54,8 +54,8 @@ def ingest_incidents(spark: SparkSession, source_path: str, target_path: str) ->
     """Read the incident extract (declared types bound by header name),
     clean it and publish it partitioned by year; returns the table."""
     raw = read_csv_by_name(spark, source_path, INCIDENT_FIELDS)
-    publish_parquet(clean_incidents(raw), target_path, partition_by="year")
-    return spark.read.parquet(target_path)
+    publish_snapshot(clean_incidents(raw), target_path, partition_by="year")
+    return read_snapshot(spark, target_path)
 
 
 def union_extracts(spark: SparkSession, path_a: str, path_b: str,
@@ -84,8 +84,8 @@ def load_lookups(spark: SparkSession, geocodes_csv: str, income_csv: str,
     counts = None
     for name, df in tables.items():
         path = f"{target_dir.rstrip('/')}/{name}.parquet"
-        publish_parquet(df, path)
-        one = (spark.read.parquet(path)
+        publish_snapshot(df, path)
+        one = (read_snapshot(spark, path)
                .agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
         counts = one if counts is None else counts.unionByName(one)
     return counts

@@ -2,23 +2,27 @@
 
 Declared schemas avoid the extra pass over the data that type inference
 needs.  Text fields may hold commas, doubled quotes and runs of spaces; they
-are read byte for byte (no trimming), and an empty unquoted field is NULL.
-Quoted fields may hold line breaks.  A file can therefore not be split among
-tasks: a large extract should arrive as many files of moderate size.
+are read byte for byte (no trimming).  An empty field is NULL, an empty quoted one
+is empty text.  Quoted fields may hold line breaks, so a file can only be cut among
+tasks where none does.  Large files are therefore looked through for such breaks
+first, by many tasks, as a quote is left open on the line before one.
 """
 
 from __future__ import annotations
 
 import csv
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.sources.tables import schema_of
 
-HEADERS_AT_ONCE = 16
+FILES_AT_ONCE = 32
+LARGE_BYTES = 128 << 20  # smaller files are read by one task anyway
 
 # Reader and writer options shared by every extract.
 CSV_OPTIONS = {
@@ -29,30 +33,67 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "nullValue": "\0",  # stands for a field with nothing in it while reading
 }
 
 
-def read_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files of an extract by their header line, names trimmed.
+class ExtractFile(NamedTuple):
+    path: str
+    size: int
+    header: tuple[str, ...]
 
-    Only the start of each file is read; empty files are left out."""
-    def header(file: str) -> tuple[str, ...]:
-        first = spark.read.text(file).head()
-        return tuple(h.strip() for h in next(csv.reader([first[0]]))) if first else ()
 
-    files = spark.read.text(path).inputFiles()
-    found: dict[tuple[str, ...], list[str]] = {}
-    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
-        for names, file in zip(pool.map(header, files), files):
-            if names:
-                found.setdefault(names, []).append(file)
-    return found
+def extract_files(spark: SparkSession, path: str) -> list[ExtractFile]:
+    """The files of an extract with their size and header line, names trimmed.
+
+    Only the start of each file is read, by the storage client and without a Spark
+    job; empty files are left out."""
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def look(uri: str) -> ExtractFile:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        store, codec = file.getFileSystem(conf), codecs.getCodec(file)
+        stream = store.open(file)
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+            codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            first = lines.readLine()
+        finally:
+            lines.close()
+        names = tuple(h.strip() for h in next(csv.reader([first]))) if first else ()
+        return ExtractFile(file.toString(), store.getFileStatus(file).getLen(), names)
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return [f for f in pool.map(look, spark.read.text(path).inputFiles()) if f.header]
+
+
+def files_with_line_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """Which files have a line that leaves a quote open."""
+    if not paths:
+        return set()
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    found = spark.read.text(list(paths)).where(quotes % 2 == 1).select(F.input_file_name()).distinct().collect()
+    jvm = spark._jvm
+    return {jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r[0])).toString() for r in found}
+
+
+def _read(spark: SparkSession, files: Sequence[ExtractFile], fields) -> DataFrame:
+    """Rows of files with the same columns; large ones are cut where they can be."""
+    large = [f.path for f in files if f.size > LARGE_BYTES]
+    broken = files_with_line_breaks(spark, large)
+    cut = [f for f in large if f not in broken]
+    whole = [f.path for f in files if f.path not in set(cut)]
+    reader = spark.read.schema(schema_of(fields))
+    parts = [reader.options(**CSV_OPTIONS | {"multiLine": lines}).csv(paths)
+             for lines, paths in (("true", whole), ("false", cut)) if paths]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema_of(fields))
 
 
 def read_csv_by_position(spark: SparkSession, path: str, fields) -> DataFrame:
     """Read with declared names and types bound by column position; each
     file's header line is skipped; a cell that does not parse is NULL."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema_of(fields)).csv(path)
+    return _read(spark, extract_files(spark, path), fields)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, fields) -> DataFrame:
@@ -63,20 +104,25 @@ def read_csv_by_name(spark: SparkSession, path: str, fields) -> DataFrame:
     columns in order."""
     types = dict(fields)
     parts = [spark.createDataFrame([], schema_of(fields))]
-    for header, files in read_headers(spark, path).items():
+    alike: dict[tuple[str, ...], list[ExtractFile]] = {}
+    for file in extract_files(spark, path):
+        alike.setdefault(file.header, []).append(file)
+    for header, files in alike.items():
         if missing := [n for n in types if n not in header]:
-            raise ValueError(f"{files[0]} lacks columns {missing}")
+            raise ValueError(f"{files[0].path} lacks columns {missing}")
         # Places in the names keep undeclared columns that repeat a name apart.
         in_file = [(n if header.index(n) == i else f"{n}__{i}", types.get(n, "string")) for i, n in enumerate(header)]
-        parts.append(spark.read.options(**CSV_OPTIONS).schema(schema_of(in_file)).csv(files).select(*types))
+        parts.append(_read(spark, files, in_file).select(*types))
     return reduce(DataFrame.unionByName, parts[1:] or parts)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Names from the header and types inferred from the cells (one extra
     pass over the data); a column with only empty cells is text."""
-    return (spark.read.options(**CSV_OPTIONS).option("inferSchema", "true")
-            .csv(path))
+    files = extract_files(spark, path)
+    large = any(f.size > LARGE_BYTES for f in files)
+    whole = not large or bool(files_with_line_breaks(spark, [f.path for f in files]))
+    return spark.read.options(**CSV_OPTIONS | {"multiLine": str(whole).lower()}, inferSchema="true").csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -23,6 +23,10 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     """The folder of the latest complete snapshot, if there is one."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not (store.exists(folder) and store.getFileStatus(folder).isDirectory()):
+        return None
     return max(complete_folders(spark, f"{table.rstrip('/')}/snapshot-*"), default=None)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from blotter.sources.snapshots import latest_snapshot
+
 # Columns of the raw incident extract, in file order, with their types.
 INCIDENT_FIELDS = (
     ("dr_no", "bigint"), ("date_rptd", "string"), ("date_occ", "string"),
@@ -40,8 +42,10 @@ def schema_of(fields) -> T.StructType:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the model, stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A table of the model, stored as ``<data_dir>/<name>.parquet``: plain Parquet,
+    or snapshots, of which the latest complete one is read."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return spark.read.parquet(latest_snapshot(spark, path) or path)
 
 
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:

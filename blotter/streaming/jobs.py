@@ -23,7 +23,7 @@ from blotter.plans.common import occurred_on
 from blotter.plans.distance import with_nearest_station
 from blotter.plans.ingest import clean_incidents
 from blotter.sources.csv import CSV_OPTIONS
-from blotter.sources.sinks import publish_parquet
+from blotter.sources.snapshots import publish_snapshot, read_snapshot
 from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_FIELDS, schema_of
 
 
@@ -64,7 +64,7 @@ def _complete_to_table(counts: DataFrame, finish, target_path: str,
     """Run a complete-mode aggregation; after every batch, publish
     ``finish(all groups)`` as the table at ``target_path``."""
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        publish_parquet(finish(batch), target_path)
+        publish_snapshot(finish(batch), target_path)
 
     run_to_end(counts.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -80,7 +80,7 @@ def streaming_peak_months(spark: SparkSession, source_dir: str, target_path: str
 
     _complete_to_table(counts, lambda groups: _rank_counts(groups, k),
                        target_path, checkpoint)
-    return spark.read.parquet(target_path).orderBy(
+    return read_snapshot(spark, target_path).orderBy(
         F.col("year").asc_nulls_first(), F.col("incident_count").desc(), "month")
 
 
@@ -98,7 +98,7 @@ def streaming_day_part_counts(spark: SparkSession, source_dir: str, target_path:
               .groupBy(day_part("time_occ").alias("day_part"))
               .agg(F.count(F.lit(1)).alias("incident_count")))
     _complete_to_table(counts, lambda b: b, target_path, checkpoint)
-    return spark.read.parquet(target_path)
+    return read_snapshot(spark, target_path)
 
 
 def streaming_monthly_counts_by_area(spark: SparkSession, source_dir: str,

@@ -3,10 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.plans import descriptions, ingest, patterns, quality
 from blotter.sources import csv
-from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_FIELDS, incidents, schema_of
+from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_FIELDS, geocodes, incidents, schema_of, stations
 
 FIELDS = (("a", "int"), ("b", "string"), ("c", "double"))
 
@@ -22,6 +23,23 @@ def test_files_are_bound_by_their_own_header(spark, tmp_path):
         csv.read_csv_by_name(spark, str(tmp_path), FIELDS)
 
 
+def test_large_files_are_cut_unless_a_quoted_field_breaks_the_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "LARGE_BYTES", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rows = [(i, ["", None, 'a "b", c', "  d "][i % 4], i / 2) for i in range(1000)]
+    try:
+        for name, text in (("plain", ""), ("broken", "line\nbreak")):
+            folder = tmp_path / name
+            spark.createDataFrame([*rows, (-1, text, None)], schema_of(FIELDS)).coalesce(1).write.options(
+                **csv.CSV_OPTIONS | {"nullValue": ""}).csv(str(folder))
+            for found in (csv.read_csv_by_name(spark, str(folder), FIELDS), csv.read_csv_by_position(spark, str(folder), FIELDS),
+                          csv.read_csv_inferred(spark, str(folder))):
+                assert set(map(tuple, found.collect())) == {*rows, (-1, text, None)}
+                assert (found.select(F.spark_partition_id()).distinct().count() > 1) == (name == "plain")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_merged_extract_is_one_file_in_parts(spark, tmp_path):
     rows = [(i, f'text "{i}",\n', i / 4) for i in range(40)] + [(None, None, None)]
     df = spark.createDataFrame(rows, schema_of(FIELDS)).repartition(5)
@@ -42,9 +60,9 @@ def test_lookups_keep_latitude_and_longitude_apart(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text(text)
     counts = ingest.load_lookups(spark, *(f"{tmp_path}/{n}.csv" for n in "gis"), f"{tmp_path}/out")
     assert {tuple(r) for r in counts.collect()} == {("geocodes", 1), ("income", 1), ("stations", 1)}
-    station = spark.read.parquet(f"{tmp_path}/out/stations.parquet").first()
+    station = stations(spark, f"{tmp_path}/out").first()
     assert (station.station_lat, station.station_lon, station.area_id) == (34.05, -118.3, 3)
-    assert tuple(spark.read.parquet(f"{tmp_path}/out/geocodes.parquet").first()) == (34.1, -118.2, 90001)
+    assert tuple(geocodes(spark, f"{tmp_path}/out").first()) == (34.1, -118.2, 90001)
 
 
 def test_profile_lists_typed_columns(spark, small_dir):
