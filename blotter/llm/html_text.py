@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,13 +21,11 @@ from pyspark.sql import functions as F
 from blotter.llm.texts import column_texts, slices
 
 # Elements whose content is never text of the page; svg and math may close themselves.
-_HIDDEN = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|button|title|audio|video"
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?:svg|math)(?=[\s/])(?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+(?<=/)>"
-    rf"|<(?P<hidden>{_HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</(?P=hidden)\s*+>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+)>"
-    r"|</?[a-zA-Z][^>]*+>|<[!?/][^>]*+>", re.S | re.I)
+_HIDDEN = frozenset("""script style noscript template svg math iframe object canvas textarea select button title
+    audio video""".split())
+_HIDDEN_ENDS = {tag: re.compile(rf"</{tag}\s*+>", re.I) for tag in _HIDDEN}
+_OPENS = re.compile("<(?=[a-zA-Z/!?])")
+_TAG = re.compile(r"<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+)>")
 _ARTICLE = re.compile(r"<article[\s>]", re.I)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
@@ -119,6 +118,43 @@ def _mark_named(blocks: list[Block], names: list[int], named: list[_Named]) -> N
         block.side |= name >= 0 and named[name].side
 
 
+def _marks(page: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """Where markup begins and ends, with the match of tags that may cut blocks.
+
+    The page is read once: a tag ends at the next ``>`` unless that stands in quotes.
+    After a tag whose quotes never close, quotes no longer reach beyond a ``>``."""
+    at, close, quotes_reach = 0, -1, True
+    while found := _OPENS.search(page, at):
+        at = found.start()
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4)
+            end = end + 3 if end >= 0 else len(page)
+            yield at, end, None
+            at = end
+            continue
+        if close < at:
+            close = page.find(">", at)
+            if close < 0:  # only comments can follow
+                at = page.find("<!--", at)
+                if at >= 0:
+                    yield at, len(page), None
+                return
+        tag = _TAG.match(page, at, close + 1)
+        if not tag and quotes_reach and page[at + 1:at + 3].strip("/")[:1].isalpha():
+            tag = _TAG.match(page, at)
+            quotes_reach = tag is not None
+        name = (tag["tag"] if tag else re.split(r"[\s/>]", page[at + 1:at + 12], maxsplit=1)[0]).lower()
+        end = tag.end() if tag else close + 1
+        if name in _HIDDEN and not (tag and tag["end"]):
+            closed = name in ("svg", "math") and tag and page[end - 2] == "/"
+            if not closed:
+                last = _HIDDEN_ENDS[name].search(page, close + 1)
+                end = last.end() if last else len(page)
+            tag = None
+        yield at, end, tag
+        at = end
+
+
 def page_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, with white space made single."""
     blocks: list[Block] = []
@@ -130,15 +166,16 @@ def page_blocks(page: str) -> list[Block]:
     named: list[_Named] = []
     names: list[int] = []  # for each block, the named part around it
     own = -1
-    # Open parts: tag, number of the article around it, inside a side part,
-    # named part around it, inside the element that holds the story.
-    parts: list[tuple[str, int, bool, int, bool]] = []
-    outside = ("", 0, False, -1, False)
+    # Open parts: tag, number of the article around it, inside a side part, named
+    # part around it, inside the element that holds the story, no side part but forms.
+    parts: list[tuple[str, int, bool, int, bool, bool]] = []
+    outside = ("", 0, False, -1, False, True)
+    opened: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal linked
         if text := " ".join("".join(texts).split()):
-            _, article, side, name, _ = parts[-1] if parts else outside
+            _, article, side, name, _, _ = parts[-1] if parts else outside
             blocks.append(Block(text, min(1.0, linked / len(text)), article, side))
             names.append(own if own >= 0 else name)
         texts.clear()
@@ -152,10 +189,10 @@ def page_blocks(page: str) -> list[Block]:
                 linked += len(texts[-1].strip())
 
     at = 0
-    for mark in _MARKUP.finditer(page):
-        add(page[at:mark.start()])
-        at = mark.end()
-        tag = (mark["tag"] or "").lower()
+    for begin, end, mark in _marks(page):
+        add(page[at:begin])
+        at = end
+        tag = mark["tag"].lower() if mark else ""
         if tag == "a":
             in_link = not mark["end"]
         elif tag == "br":
@@ -163,19 +200,20 @@ def page_blocks(page: str) -> list[Block]:
         elif tag in _BLOCKS:
             close()
             in_link, own = False, -1
-            _, article, side, name, inside = parts[-1] if parts else outside
+            _, article, side, name, inside, forms = parts[-1] if parts else outside
             if tag not in _PARTS:
                 if not mark["end"] and tag not in ("body", "html") and _has_side_name(mark["attributes"], tag not in _HEADINGS):
                     own = len(named)
                     named.append(_Named(name, inside, len(blocks)))
             elif mark["end"]:
-                for i in range(len(parts) - 1, -1, -1):
-                    if parts[i][0] == tag:
-                        del parts[i:]
+                while opened[tag]:
+                    last = parts.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
                         break
             else:
                 begins = tag in ("article", "main")
-                if begins and side and all(p[0] == "form" for p in parts if p[2]):
+                if begins and side and forms:
                     side = False  # some pages are one large form
                 side = side or tag in _SIDE_PARTS and not (article and tag == "header")
                 # Ids of sections are mostly made from their headings.
@@ -187,7 +225,9 @@ def page_blocks(page: str) -> list[Block]:
                     article = articles = articles + 1
                     if article == 1 and name >= 0:
                         named[name].around = True
-                parts.append((tag, article, side, name, inside or tag == "article" or tag == "main" and not has_article))
+                opened[tag] += 1
+                parts.append((tag, article, side, name, inside or tag == "article" or tag == "main" and not has_article,
+                              forms and (not side or tag == "form")))
     add(page[at:])
     close()
     _mark_named(blocks, names, named)
@@ -243,7 +283,10 @@ def main_text(page: str) -> str:
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Return page_id, url, text and n_chars (code points) for each row of
-    pages (page_id, url, html); a null or empty page has an empty text."""
+    pages (page_id, url, html); a null or empty page has an empty text.
+
+    Other columns are ignored.  Pages of any length are read whole, in time that
+    grows with their length, however broken their markup."""
 
     def extract(batches) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):

@@ -14,7 +14,7 @@ these pass the distance, none of the texts below them can be linked.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -55,8 +55,9 @@ def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Return doc_id and fingerprint (long, the 64 bits) for each row.
+def fingerprints(docs: DataFrame, shingle_words: int = 3, carried: Sequence[str] = ()) -> DataFrame:
+    """Return doc_id and fingerprint (long, the 64 bits) for each row, and the text
+    columns ``carried`` as they are.
 
     Words are runs of characters other than space and U+0009 to U+000D, with
     A-Z in lower case.  Each shingle of ``shingle_words`` words in a row counts
@@ -78,10 +79,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             hashes = np.frombuffer(b"".join(found), ">u8").astype(np.uint64)
             bits = _majority_bits(hashes, np.array(counts, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()), pa.array(bits.view(np.int64))],
-                ["doc_id", "fingerprint"])
+                [part.column("doc_id").cast(pa.int64()), pa.array(bits.view(np.int64)), *map(part.column, carried)],
+                ["doc_id", "fingerprint", *carried])
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    return docs.select("doc_id", "text", *carried).mapInArrow(
+        hashed, ", ".join(["doc_id long", "fingerprint long", *(f"{c} string" for c in carried)]))
 
 
 def _blocks(distance: int) -> list[tuple[int, int]]:
@@ -189,6 +191,17 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
             .repartition("key").mapInArrow(link, "a long, b long"))
 
 
+def _grouped(prints: DataFrame, distance: int) -> DataFrame:
+    """Add to rows with a fingerprint their group: component, the least fingerprint in
+    it, and component_id, the least doc_id."""
+    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    found = connected_components(fingerprint_links(prints, distance)).withColumnRenamed("node", "fingerprint")
+    named = least.join(found, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+    ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    return prints.join(named.join(ids, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """Group documents (doc_id, text) whose fingerprints are linked by chains of
     at most ``distance`` differing bits.
@@ -197,11 +210,21 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> D
     the group.  Rows with a null doc_id take part; only a group of such rows
     alone has a null component_id.  Repeated rows are all returned."""
     ensure_checkpoint_dir(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    found = connected_components(fingerprint_links(prints, distance)).withColumnRenamed("node", "fingerprint")
-    named = least.join(found, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    return (prints.join(named.join(ids, "component").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    return _grouped(fingerprints(docs, shingle_words).checkpoint(), distance).select(
+        "doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
+    """The documents (doc_id, text and any other columns) with one row of each group
+    of near copies: that with the smallest doc_id, one without an id only if none has
+    one.
+
+    Rows are told apart by id and text, so a doc_id that stands on unrelated texts
+    loses none of them, and of exact repeats one row stays."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    own = F.md5(F.concat_ws("\0", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))))
+    prints = fingerprints(docs.select("doc_id", "text", own.alias("same")), shingle_words, ["same"]).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "same"))
+    kept = _grouped(prints, distance).groupBy("component").agg(first.alias("first")).select("first.same")
+    rows = docs.select(F.struct("*").alias("row"), own.alias("same"))
+    return rows.join(kept, "same", "left_semi").dropDuplicates(["same"]).select("row.*")
