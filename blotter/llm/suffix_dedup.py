@@ -9,10 +9,10 @@ dropped.  Then the text around each remaining name goes to the shard of that nam
 where a suffix array puts equal strings side by side and shows which document
 has each first.  What it finds goes back to the documents.
 
-A group of documents sends each piece of text once, with the least id it has
+A group of documents sends each piece of text once, with the least id A group of documents sends each piece of text once, with the least id it has
 there, and keeps the other places to itself.  Where many groups have a name, the
-text around a common sentence would still fill its shard; strings of such names
-go to shards by a hash of their own.
+text around a common sentence would still fill its shard.  Strings of such names go
+one by one, as 128-bit digests, to shards chosen by these.
 
 Documents are handled in groups of some megabytes, exact copies once.  The
 groups' texts are shuffled once and used by all three passes.
@@ -75,22 +75,26 @@ def _names(text: np.ndarray) -> np.ndarray:
 
 
 def _equal_strings(text: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order of ``places`` by a hash of the strings of LENGTH bytes there, the
-    hashes, and for each the first in this order with the same string."""
+    """An order of ``places`` by a digest of the strings of LENGTH bytes there, the
+    digests as two numbers each, and for each the first in this order with the same
+    string."""
     words = _words_at(text)
     offsets = (*range(0, LENGTH - 8, 8), LENGTH - 8)
-    hashes = np.zeros(len(places), np.uint64)
-    for at in offsets:
-        hashes = (hashes ^ words[places + at]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
-    order = np.argsort(hashes, kind="stable")
-    hashes, places, own = hashes[order], places[order], np.arange(len(order))
+    digests = np.zeros((len(places), 2), np.uint64)
+    for half, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)):
+        hashes = np.full(len(places), factor, np.uint64)
+        for at in offsets:
+            hashes = (hashes ^ words[places + at]) * np.uint64(factor)
+            hashes ^= hashes >> np.uint64(32)
+        digests[:, half] = hashes * np.uint64(0xD6E8FEB86659FD93)
+    order = np.argsort(digests[:, 0], kind="stable")
+    digests, places, own = digests[order], places[order], np.arange(len(order))
+    hashes = digests[:, 0]
     first = np.maximum.accumulate(np.where(np.append(True, hashes[1:] != hashes[:-1])[:len(own)], own, 0))
     same = np.ones(len(own), bool)
     for at in offsets:
         same &= words[places + at] == words[places[first] + at]
-    return order, hashes, np.where(same, first, own)
+    return order, digests, np.where(same, first, own)
 
 
 def suffix_order(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -198,6 +202,44 @@ def _by_bucket(names: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
         yield int(buckets[a]), slice(a, b)
 
 
+def _found(rows: pa.Table, source: np.ndarray, at: np.ndarray) -> pa.Table:
+    """Notes to the groups of ``rows`` that the strings at these places go."""
+    new = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(source) != 0))) if len(at) else np.zeros(0, int)
+    last = np.append(new[1:], len(at))[:len(new)] - 1
+    out = {"_group": [], "data": [], "more": []}
+    cuts = np.searchsorted(source[new], np.arange(rows.num_rows + 1))
+    for group, a, b in zip(rows.column("_group").to_pylist(), cuts, cuts[1:]):
+        if b > a:
+            out["_group"].append(group)
+            out["data"].append(at[new[a:b]].tobytes())
+            out["more"].append(at[last[a:b]].tobytes())
+    return _table(out | {"copy": [None] * len(out["data"])}, _NOTE_TYPES)
+
+
+def _numbers(rows: pa.Table, name: str, kind: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, kind) for x in rows.column(name).to_pylist()])
+
+
+def _find_digests(rows: pa.Table) -> pa.Table:
+    """Which single strings an earlier document has."""
+    ids, places = _numbers(rows, "ids", "<i8"), _numbers(rows, "places", "<i8")
+    digests = _numbers(rows, "text", "<u8").reshape(-1, 2)
+    order = np.lexsort((digests[:, 1], digests[:, 0]))
+    sorted_digests, sorted_ids = digests[order], ids[order]
+    heads = np.flatnonzero(np.append(True, (sorted_digests[1:] != sorted_digests[:-1]).any(axis=1)))
+    least = np.repeat(np.minimum.reduceat(sorted_ids, heads), np.diff(np.append(heads, len(order))))
+    again = np.sort(order[least < sorted_ids])
+    source = np.repeat(np.arange(rows.num_rows), [len(x) // 8 for x in rows.column("ids").to_pylist()])
+    return _found(rows, source[again], places[again])
+
+
+def _unused(name: str, columns: list[str]) -> str:
+    """``name``, made longer until no column has it."""
+    while name.lower() in {c.lower() for c in columns}:
+        name += "_"
+    return name
+
+
 def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
     """Cut from each row's ``text`` the bytes that earlier documents have.
 
@@ -210,13 +252,16 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = total // GROUP_BYTES + 1
     bits = max(1, int(total // SHARD_BYTES).bit_length())
-    group = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("_group")
-    texts = docs.select("*", group).repartition("_group")
+    # Rows without an id take nothing from each other, so they need not meet.
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    group, own_group = F.pmod(spread, F.lit(groups)), _unused("_group", docs.columns)
+    texts = docs.select("*", group.alias(own_group)).repartition(own_group)
 
-    digests = docs.where("octet_length(text) > 0").select("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    digests = docs.where("octet_length(text) > 0").select(
+        "doc_id", group.alias("_group"), F.unhex(F.md5("text")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = digests.join(first, "digest").where("doc_id > first").select(
-        group, F.col("doc_id").cast("long").alias("copy"), F.col("digest").alias("data"),
+        "_group", F.col("doc_id").cast("long").alias("copy"), F.col("digest").alias("data"),
         F.lit(None).cast("binary").alias("more")).distinct()
 
     columns = [*docs.columns, *ADDED]
@@ -238,7 +283,7 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
         for bucket, own in _by_bucket(names, bits):
             out["bucket"].append(bucket)
             out["names"].append((names[own] << np.uint64(bits) >> np.uint64(32)).astype("<u4").tobytes())
-        out["_group"] = [docs.column("_group")[0].as_py()] * len(out["bucket"]) if docs.num_rows else []
+        out["_group"] = [docs.column(own_group)[0].as_py()] * len(out["bucket"]) if docs.num_rows else []
         return _table(out, _NAME_TYPES)
 
     def share(rows: pa.Table) -> pa.Table:
@@ -270,14 +315,15 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
         out = {k: [] for k in _TEXT_TYPES}
         if not any(shared):
             return _table(out, _TEXT_TYPES)
-        group = docs.column("_group")[0].as_py()
+        group = docs.column(own_group)[0].as_py()
 
         def add(*row) -> None:
             for k, v in zip(out, row):
                 out[k].append(v)
 
-        def deliver(doc, begin, last, names, first) -> None:
-            """Send pieces that are their own first; note the places of others."""
+        def deliver(doc, begin, last, names, first, digests=None) -> None:
+            """Send pieces that are their own first, or their digests; note the places
+            of others."""
             ids, own = held.ids[doc], np.arange(len(doc))
             later, same = ids > ids[first], (ids == ids[first]) & (first != own)
             # An earlier document of the group has the whole piece, or the same one does.
@@ -285,7 +331,13 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
                 begin[later].tobytes(), last[later].tobytes(), b"")
             sent = first == own
             ids, begin, names, sizes = ids[sent], begin[sent], names[sent], (last - begin)[sent] + LENGTH
+            if digests is not None:
+                digests = digests[sent]
             for shard, part in _by_bucket(names, bits):
+                if digests is not None:
+                    part = part.start + np.argsort(begin[part])  # in a row, ids and places pack well
+                    add(shard, group, ids[part].tobytes(), begin[part].tobytes(), b"", digests[part].tobytes())
+                    continue
                 n = sizes[part]
                 add(shard, group, ids[part].tobytes(), begin[part].tobytes(), n.astype("<i4").tobytes(),
                     held.text[_ranges(begin[part], n)].tobytes())
@@ -310,8 +362,8 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
         if kept[1]:
             doc, begin, last, _ = (np.concatenate(c) for c in zip(*kept[1]))
             doc, places = np.repeat(doc, last - begin + 1), _ranges(begin, last - begin + 1)
-            order, names, first = _equal_strings(held.text, places)
-            deliver(doc[order], places[order], places[order], names, first)
+            order, digests, first = _equal_strings(held.text, places)
+            deliver(doc[order], places[order], places[order], digests[:, 0], first, digests)
         return _table(out, _TEXT_TYPES)
 
     def find(rows: pa.Table) -> pa.Table:
@@ -324,10 +376,13 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
                            "data": rows.column("places").to_pylist() + rows.column("ids").to_pylist(),
                            "more": rows.column("sizes").to_pylist() + none}, _NOTE_TYPES)
 
-        def column(name: str, kind) -> np.ndarray:
-            return np.concatenate([np.frombuffer(x, kind) for x in rows.column(name).to_pylist()])
+        single = pc.equal(pc.binary_length(rows.column("sizes")), 0)
+        parts = [(_find_digests, rows.filter(single)), (find_pieces, rows.filter(pc.invert(single)))]
+        return pa.concat_tables([found(part) for found, part in parts if part.num_rows])
 
-        ids, places, sizes, text = column("ids", "<i8"), column("places", "<i8"), column("sizes", "<i4"), column("text", "u1")
+    def find_pieces(rows: pa.Table) -> pa.Table:
+        ids, places, sizes, text = (_numbers(rows, c, kind) for c, kind in (
+            ("ids", "<i8"), ("places", "<i8"), ("sizes", "<i4"), ("text", "u1")))
         # Equal pieces of text are sorted once, under their least id.
         kinds: dict[bytes, int] = {}
         whole, stops = text.tobytes(), np.cumsum(sizes, dtype=np.int64)
@@ -349,16 +404,7 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
         of, at = of[again], _ranges(places, strings)[again]
         per_row = np.array([len(x) // 8 for x in rows.column("ids").to_pylist()])
         source = np.repeat(np.arange(len(per_row)), per_row)[of]
-        new = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(source) != 0))) if len(at) else np.zeros(0, int)
-        last = np.append(new[1:], len(at))[:len(new)] - 1
-        out = {"_group": [], "data": [], "more": []}
-        for i, group in enumerate(rows.column("_group").to_pylist()):
-            own = source[new] == i
-            if own.any():
-                out["_group"].append(group)
-                out["data"].append(at[new][own].tobytes())
-                out["more"].append(at[last][own].tobytes())
-        return _table(out | {"copy": [None] * len(out["data"])}, _NOTE_TYPES)
+        return _found(rows, source, at)
 
     def remove(docs: pa.Table, notes: pa.Table) -> pa.Table:
         held = _Group(docs, notes)
@@ -388,7 +434,7 @@ def remove_repeated_bytes(docs: DataFrame, raw: bool = False) -> DataFrame:
         return pa.table([new[c] if c in new else held.docs.column(c) for c in columns], columns)
 
     def with_notes(notes: DataFrame):
-        return texts.groupBy("_group").cogroup(notes.groupBy("_group"))
+        return texts.groupBy(own_group).cogroup(notes.groupBy("_group"))
 
     names = with_notes(copies).applyInArrow(name, "bucket long, _group long, names binary")
     shared = names.groupBy("bucket").applyInArrow(share, _NOTES)

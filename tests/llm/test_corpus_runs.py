@@ -11,7 +11,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from blotter.llm import html_text, packing, simhash
+from blotter.llm import html_text, packing, simhash, suffix_dedup
 from blotter.llm.jobs import tokenizer_file
 
 FIELDS = "doc_id long, text string, lang string, source string, n_chars int, score double, same string"
@@ -49,6 +49,29 @@ def test_whole_run_loses_no_document(spark, corpus, tmp_path):
     assert Counter(r.doc_id for r in packed) == Counter(i for i, _ in kept)
 
 
+@pytest.mark.parametrize("common", [2, 1_000])
+def test_common_sentences_go_as_a_plain_search_finds_them(spark, monkeypatch, common):
+    """Made-up texts over many groups: common and rare passages, copies, no ids."""
+    for name, value in (("COMMON", common), ("GROUP_BYTES", 3_000), ("SHARD_BYTES", 2_000)):
+        monkeypatch.setattr(suffix_dedup, name, value)
+    rng = random.Random(9)
+    shared = [sentence(rng, n) for n in (9, 12, 15, 40)]
+    texts = [" ".join(rng.choice([sentence(rng, 12), rng.choice(shared)]) for _ in range(rng.randrange(6))) for _ in range(150)]
+    rows = [(i if i % 20 else None, t) for i, t in enumerate(texts + texts[:10])]
+    first = {}
+    for i, text in rows:
+        for p in range(len(text) - 49):
+            first[text[p:p + 50]] = min(first.get(text[p:p + 50], 10 ** 9), 10 ** 9 if i is None else i)
+    expected = Counter()
+    for i, text in rows:
+        own = 10 ** 9 if i is None else i
+        gone = {q for p in range(len(text) - 49) if first[text[p:p + 50]] < own for q in range(p, p + 50)}
+        expected[i, "".join(c for p, c in enumerate(text) if p not in gone), len(gone), "own"] += 1
+    docs = spark.createDataFrame([(*r, "own", 1) for r in rows], "doc_id long, text string, _group string, copy int")
+    found = suffix_dedup.remove_repeated_bytes(docs).collect()
+    assert Counter((r.doc_id, r.text, r.n_removed, r["_group"]) for r in found) == expected
+
+
 def test_fingerprint_groups_match_all_pairs(spark):
     rng = random.Random(4)
     texts = [sentence(rng, 60) for _ in range(15)]
