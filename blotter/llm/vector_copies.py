@@ -140,7 +140,7 @@ def group_near_vectors(vectors: DataFrame, threshold: float = 0.98, blocks: int
     Equal vectors are compared once and counted as many.  Cells of the grid with
     many vectors are dealt in parts, and each pair of parts is one group.  More
     ``grid_dims`` make smaller cells and more visits: raise it for large tables.
-    Links and their counts are kept in a new folder below ``spark.checkpoint.dir``."""
+    Crowded cells and links are kept in new folders below ``spark.checkpoint.dir``."""
     spark, spaces = vectors.sparkSession, Subspaces(threshold, blocks, grid_dims)
     # Adding zero makes -0.0 and 0.0 equal.
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label",
@@ -154,9 +154,11 @@ def group_near_vectors(vectors: DataFrame, threshold: float = 0.98, blocks: int
     placed = (distinct.withColumn("size", F.size("embedding")).withColumn("place", F.explode(places("embedding")))
               .withColumns({"cell": F.shiftright("place", 1), "visits": F.col("place") % 2 == 1}).drop("place"))
     key = ["label", "size", "cell"]
-    crowded = (placed.groupBy(*key).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-               .where("parts > 1"))
-    dealt = (placed.join(crowded, key, "left").fillna(1, "parts")
+    # Written first, so that Spark knows from the table's size how to join it.
+    cells_path = new_work_dir(spark, "crowded-cells")
+    (placed.groupBy(*key).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")).where("parts > 1")
+     .write.parquet(cells_path))
+    dealt = (placed.join(spark.read.parquet(cells_path), key, "left").fillna(1, "parts")
              .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
@@ -171,6 +173,7 @@ def group_near_vectors(vectors: DataFrame, threshold: float = 0.98, blocks: int
 
     path = new_work_dir(spark, "vector-links")
     (dealt.select(*key, "low", "high", "vec_id", "copies", "part", "visits", "embedding")
+     .repartition(*key, "low", "high")  # a join by cell would keep all of its parts in one task
      .groupBy(*key, "low", "high").applyInArrow(compare, "vec_id long, n_links long, linked_to long")
      .write.parquet(path))
     found = spark.read.parquet(path)
