@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.money import parse_currency
-from blotter.operators.joins import with_strategy
 
 POINT = ["lat", "lon"]
 BUSY_SHARE = 1000  # a point with more than one in so many rows is busy
