@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
@@ -30,16 +31,39 @@ def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     return max(complete_folders(spark, f"{table.rstrip('/')}/snapshot-*"), default=None)
 
 
+def _next_folder(spark: SparkSession, table: str) -> str:
+    last = latest_snapshot(spark, table)
+    number = int(last.rsplit("snapshot-", 1)[1].split("-")[0]) + 1 if last else 1
+    return f"{table.rstrip('/')}/snapshot-{number:09d}-{uuid.uuid4().hex[:8]}"
+
+
 def publish_snapshot(df: DataFrame, table: str, partition_by: str | None = None) -> None:
     """Write ``df`` as the table's next snapshot; ``df`` may read the current one."""
-    last = latest_snapshot(df.sparkSession, table)
-    number = int(last.rsplit("snapshot-", 1)[1].split("-")[0]) + 1 if last else 1
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(f"{table.rstrip('/')}/snapshot-{number:09d}-{uuid.uuid4().hex[:8]}")
+    writer.parquet(_next_folder(df.sparkSession, table))
+
+
+def stage_snapshot(df: DataFrame, table: str, partition_by: str | None = None) -> str:
+    """Like :func:`publish_snapshot`, but the snapshot counts only once its folder,
+    which is returned, is given to :func:`complete_snapshot`."""
+    folder = _next_folder(df.sparkSession, table)
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(folder)
+    return folder
+
+
+def complete_snapshot(spark: SparkSession, folder: str) -> None:
+    """Make a staged snapshot the one that readers take."""
+    context = spark.sparkContext
+    done = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    done.getFileSystem(context._jsc.hadoopConfiguration()).create(done).close()
+
 
+def read_snapshot(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
+    """The table's latest complete snapshot.
 
-def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    A table in folders by a column needs its schema to be read where it has no rows."""
     found = latest_snapshot(spark, table)
     if found is None:
         raise FileNotFoundError(f"{table} has no complete snapshot")
-    return spark.read.parquet(found)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(found)
