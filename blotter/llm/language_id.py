@@ -164,6 +164,7 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model)
+    own = ["text" if c == "text" else f"own_{i}" for i, c in enumerate(docs.columns)]  # may hold a score of their own
+    found = identify_languages(docs.toDF(*own), model)
     return (found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
-            .withColumn("lang", F.col("lang_pred")).select(docs.columns))
+            .withColumn(own[docs.columns.index("lang")], F.col("lang_pred")).select(own).toDF(*docs.columns))

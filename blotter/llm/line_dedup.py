@@ -2,9 +2,11 @@
 
 Every two neighbouring lines of text make a pair.  A pair that occurs before
 goes with both its lines, so a repeated passage of two lines or more goes as a
-whole, wherever it stands and whatever surrounds it.  Blank lines don't count
-and go with the line before them.  Pairs meet by a cryptographic digest, which
-stands for equal text.
+whole, wherever it stands and whatever surrounds it.  Pairs are judged on the texts
+as given, not on what is left of them: every line taken away stands in an earlier
+place too, though there it may have other neighbours.  Blank lines don't count and
+go with the line before them.  Pairs meet by a cryptographic digest, which stands
+for equal text.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.texts import column_texts, slices
@@ -44,10 +46,10 @@ def _line_pairs(text: str) -> Iterator[tuple[int, int, bytes]]:
         yield begin, end, hashlib.blake2b(b"\n".join(pair), digest_size=DIGEST_BYTES).digest()
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows are told apart by id and text, so ids may be null or repeated."""
-    return docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63))).withColumn(
-        "_text", F.xxhash64("text"))
+def _key() -> list[Column]:
+    """Rows are told apart by id and text, so ids may be null or repeated; rows
+    without an id come after all others."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("_id"), F.xxhash64("text").alias("_text")]
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         if rows:
             yield batch()
 
-    pairs = (_keyed(docs).select(*_KEY, "text")
+    pairs = (docs.select(*_key(), "text")
              .mapInArrow(cut, "_id long, _text long, begin long, end long, digest binary").checkpoint())
     first = pairs.groupBy("digest").agg(F.count("*").alias("_n"), F.min(F.struct(*_KEY, "begin", "end")).alias("_first"))
     # The first occurrence itself begins before its own end.
@@ -93,17 +95,19 @@ def _joined(spans: list[dict]) -> list[list[int]]:
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Remove every repeated passage of two lines or more but its first
-    occurrence from ``text``.
+    """Remove passages of two lines or more from ``text`` where an earlier place
+    has them.
 
-    All rows and columns stay.  A column n_chars is set to the new length where
+    Texts are handled whole, a very long one by itself.  All rows and columns stay.  A column n_chars is set to the new length where
     there is one; ``removed_chunks`` (runs of lines) is added.  Rows repeated with
     id and text keep the same text; null and empty texts stay as they are."""
     columns = [c for c in docs.columns if c != "removed_chunks"]
     spans = repeated_chunks(docs).groupBy(*_KEY).agg(
         F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("_spans"))
-    marked = _keyed(docs.select(columns)).join(spans, _KEY, "left")
-    names = [*columns, "removed_chunks"]
+    own = ["text" if c == "text" else f"own_{i}" for i, c in enumerate(columns)]  # no name can clash with the key's
+    marked = (docs.select(*(F.col(f"`{c}`").alias(o) for c, o in zip(columns, own)), *_key())
+              .join(spans, _KEY, "left").select(*own, "_spans"))
+    names = [*own, "removed_chunks"]
 
     def remove(batches) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -114,12 +118,12 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
                 if runs:
                     edges = [0, *(e for run in runs for e in run), len(new[i])]
                     new[i] = "".join(new[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
-            held = {c: part.column(c) for c in columns} | {"text": pa.array(new, pa.string()),
+            held = {c: part.column(c) for c in own} | {"text": pa.array(new, pa.string()),
                                                            "removed_chunks": pa.array(counts, pa.int64())}
             yield pa.RecordBatch.from_arrays([held[c] for c in names], names)
 
     schema = docs.select(columns).schema.add("removed_chunks", "long")
-    out = marked.select(*columns, "_spans").mapInArrow(remove, schema)
+    out = marked.mapInArrow(remove, schema)
     if "n_chars" in columns:
         changed = F.when(F.col("removed_chunks") > 0, F.length("text")).otherwise(F.col("n_chars"))
         out = out.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
