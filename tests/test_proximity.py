@@ -116,7 +116,7 @@ def test_rows_spread_over_cubes_are_never_sent_whole(spark):
     """Both tables are small here; a row stands for as many as its cubes."""
     points = spark.createDataFrame([(34.0, -118.0)], "lat double, lon double")
     places = spark.createDataFrame([(34.0, -118.001, 1)], "other_lat double, other_lon double, zip int")
-    for found in (join_within(points, places, 1.0),):
+    for found in (join_within(points, places, 1.0), nearest_point_values(points, places, 1.0, "zip")):
         assert found.collect()
         plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
         joins = [line for line in plan.splitlines() if "Join" in line and "_cube" in line]
