@@ -108,7 +108,7 @@ def geodesic_km(lat1, lon1, lat2, lon2) -> np.ndarray:
     return out
 
 
-def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+def distance_km(lat1: str | Column, lon1: str | Column, lat2: str | Column, lon2: str | Column) -> Column:
     """:func:`geodesic_km` of four columns; NULL instead of NaN."""
     @F.pandas_udf("double")
     def distance(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:

@@ -85,6 +85,19 @@ def test_links_find_reports_filed_again(spark, small_dir):
     assert len(got & true) >= 0.95 * max(len(got), len(true))
 
 
+def test_sites_reach_whole_cells_without_measuring_their_points(spark):
+    """A cell's points travel as one count to the sites that reach all of it."""
+    points = [(34.001 + i / 1e4, -118.001 - i / 1e4, i + 1) for i in range(80)] + [(34.055, -118.005, 5), (90.0, 180.0, 7)]
+    rows = spark.createDataFrame(points, "lat double, lon double, n long").select(
+        "*", *(F.floor(F.col(c) * 100).alias(f"cell_{c}") for c in ("lat", "lon")))
+    near = coverage.sites_near_cells(rows.select(*coverage.CELL).distinct(), 6.0)
+    flags = {tuple(r) for r in near.collect()}
+    assert (3400, -11801, 3400, -11801, True) in flags and (3400, -11801, 3405, -11801, False) in flags
+    cells = {(r.cell_lat, r.cell_lon) for r in rows.collect() if r.lat < 90}
+    expected = {c: sum(n for a, b, n in points if km((a, b), ((c[0] + 0.5) / 100, (c[1] + 0.5) / 100)) <= 6) for c in cells}
+    assert {tuple(r)[:2]: r.gain for r in coverage.reached_by_site(rows, near, 6.0).collect()} == expected
+
+
 def test_cover_plan_matches_plain_greedy_choice(spark, places):
     posts = [(1, 34.0, -118.03), (2, None, 1.0)]
     rows = [*places, (0.0, 1.0), (None, 2.0)]
