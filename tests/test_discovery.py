@@ -85,6 +85,14 @@ def test_links_find_reports_filed_again(spark, small_dir):
     assert len(got & true) >= 0.95 * max(len(got), len(true))
 
 
+def test_reports_are_dealt_out_once_to_be_compared(spark, small_dir):
+    twice = F.explode(F.array(F.col("dr_no").cast("string"), F.concat(F.lit("again "), "dr_no")))
+    pairs = linkage.compared_pairs(incidents(spark, small_dir).withColumn("report_id", twice))
+    assert pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("- Exchange hashpartitioning") == 1
+
+
 def test_sites_reach_whole_cells_without_measuring_their_points(spark):
     """A cell's points travel as one count to the sites that reach all of it."""
     points = [(34.001 + i / 1e4, -118.001 - i / 1e4, i + 1) for i in range(80)] + [(34.055, -118.005, 5), (90.0, 180.0, 7)]
