@@ -63,10 +63,10 @@ def union_extracts(spark: SparkSession, path_a: str, path_b: str,
     """Merge two period extracts by column position under the first's names
     and the declared types (never inferred across files), keeping every
     row; each file's own header line is skipped.  Publishes the merged
-    extract as CSV with a single header and returns it."""
+    extract as gzip-compressed CSV with a single header and returns it."""
     a = read_csv_by_position(spark, path_a, INCIDENT_FIELDS)
     b = read_csv_by_position(spark, path_b, INCIDENT_FIELDS)
-    write_csv_with_one_header(a.union(b), target_path)
+    write_csv_with_one_header(a.union(b), target_path, "gzip")
     return read_csv_with_one_header(spark, target_path, INCIDENT_FIELDS)
 
 

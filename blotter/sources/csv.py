@@ -132,12 +132,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
        .csv(path))
 
 
-def write_csv_with_one_header(df: DataFrame, path: str) -> None:
+def write_csv_with_one_header(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write one extract: the header is the first part, the data parts follow
-    without one, so that the parts in a row are a single CSV file."""
+    without one, so that the parts in a row are a single CSV file (with ``gzip``,
+    a single compressed one)."""
     header = df.sparkSession.createDataFrame([df.columns], [*df.columns]).coalesce(1)
     rows = df.select([F.col(c).cast("string") for c in df.columns])
-    header.union(rows).write.mode("overwrite").options(**CSV_OPTIONS | {"header": "false"}).option("nullValue", "").csv(path)
+    header.union(rows).write.mode("overwrite").options(**CSV_OPTIONS | {"header": "false"}).option("nullValue", "").csv(path, compression=compression)
 
 
 def read_csv_with_one_header(spark: SparkSession, path: str, fields) -> DataFrame:

@@ -1,5 +1,6 @@
 """Extracts as they arrive: mixed column order, line breaks, one header."""
 
+import gzip
 import os
 
 import pytest
@@ -54,6 +55,17 @@ def test_merged_extract_is_one_file_in_parts(spark, tmp_path):
         assert set(map(tuple, found.collect())) == set(rows)
 
 
+def test_merged_extracts_are_one_compressed_file(spark, small_dir, tmp_path):
+    rows = incidents(spark, small_dir)
+    for name, part in (("a", F.col("area") < 9), ("b", F.col("area") >= 9)):
+        csv.write_csv(rows.where(part), f"{tmp_path}/{name}")
+    merged = ingest.union_extracts(spark, *(f"{tmp_path}/{n}" for n in ("a", "b", "merged")))
+    assert merged.exceptAll(rows).isEmpty() and merged.count() == rows.count()
+    parts = sorted(p for p in os.listdir(tmp_path / "merged") if p.startswith("part"))
+    whole = gzip.decompress(b"".join((tmp_path / "merged" / p).read_bytes() for p in parts)).decode()
+    assert whole.startswith("dr_no,date_rptd,") and whole.count("dr_no,date_rptd,") == 1
+
+
 def test_lookups_keep_latitude_and_longitude_apart(spark, tmp_path):
     for name, text in (("g", "lat,lon,zip\n34.1,-118.2,90001\n"), ("i", 'z,c,m\n90001,Here,"$52,806"\n'),
                        ("s", "X,Y,FID,DIVISION,LOCATION,PREC\n-118.3,34.05,7,MADE UP,1 ROAD,3\n")):
