@@ -11,6 +11,8 @@ from blotter.functions.digest import row_digest
 from blotter.plans.common import DUCKDB_OCCURRED, DUCKDB_REPORTED, occurred_on, reported_on
 from blotter.sources.tables import INCIDENT_COLUMNS, geocodes, incidents
 
+ROWS_A_TASK = 250_000
+
 
 def typed_dates(df: DataFrame) -> DataFrame:
     """The extract with both date texts replaced by dates, names unchanged."""
@@ -52,9 +54,19 @@ FROM v GROUP BY dr_no HAVING SUM(n) >= 2
 """
 
 
+def distinct_rows(rows: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
+    """One copy of each distinct row, with about ``rows_a_task`` rows to a task.
+
+    Rows are dealt out before they are told apart.  The tasks that read a table may get
+    millions of rows each from well-packed files, and would keep all of them in memory."""
+    # Zero has two forms that count as equal, so numbers with a point deal nothing out.
+    keys = [c for c, kind in rows.dtypes if kind not in ("double", "float")]
+    return rows.repartition(1 + rows.count() // rows_a_task, *keys).distinct()
+
+
 def distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of each distinct row (NULLs compare equal)."""
-    return incidents(spark, data_dir).distinct()
+    return distinct_rows(incidents(spark, data_dir))
 
 
 # DuckDB oracle: distinct rows.

@@ -66,6 +66,14 @@ def test_merged_extracts_are_one_compressed_file(spark, small_dir, tmp_path):
     assert whole.startswith("dr_no,date_rptd,") and whole.count("dr_no,date_rptd,") == 1
 
 
+def test_distinct_rows_are_dealt_out_by_number(spark):
+    rows = [(i % 70, "x" if i % 2 else None, zero) for i in range(140) for zero in (0.0, -0.0)]
+    found = quality.distinct_rows(spark.createDataFrame(rows, "a int, b string, c double"), rows_a_task=20)
+    assert found.rdd.getNumPartitions() == 15
+    assert sorted(map(str, found.collect())) == sorted(map(str, spark.createDataFrame(
+        [(i, "x" if i % 2 else None, 0.0) for i in range(70)], "a int, b string, c double").collect()))
+
+
 def test_lookups_keep_latitude_and_longitude_apart(spark, tmp_path):
     for name, text in (("g", "lat,lon,zip\n34.1,-118.2,90001\n"), ("i", 'z,c,m\n90001,Here,"$52,806"\n'),
                        ("s", "X,Y,FID,DIVISION,LOCATION,PREC\n-118.3,34.05,7,MADE UP,1 ROAD,3\n")):
