@@ -11,6 +11,7 @@ first, by many tasks, as a quote is left open on the line before one.
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -68,24 +69,29 @@ def extract_files(spark: SparkSession, path: str) -> list[ExtractFile]:
         return [f for f in pool.map(look, spark.read.text(path).inputFiles()) if f.header]
 
 
+def _only(paths: Sequence[str]) -> list[str]:
+    """Patterns that match just these paths, whatever signs are in their names."""
+    return [re.sub(r"([][{}*?\\])", r"\\\1", p) for p in paths]
+
+
 def files_with_line_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
     """Which files have a line that leaves a quote open."""
     if not paths:
         return set()
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    found = spark.read.text(list(paths)).where(quotes % 2 == 1).select(F.input_file_name()).distinct().collect()
+    found = spark.read.text(_only(paths)).where(quotes % 2 == 1).select(F.input_file_name()).distinct().collect()
     jvm = spark._jvm
     return {jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r[0])).toString() for r in found}
 
 
-def _read(spark: SparkSession, files: Sequence[ExtractFile], fields) -> DataFrame:
+def _read(spark: SparkSession, files: Sequence[ExtractFile], fields, **options: str) -> DataFrame:
     """Rows of files with the same columns; large ones are cut where they can be."""
     large = [f.path for f in files if f.size > LARGE_BYTES]
     broken = files_with_line_breaks(spark, large)
     cut = [f for f in large if f not in broken]
     whole = [f.path for f in files if f.path not in set(cut)]
     reader = spark.read.schema(schema_of(fields))
-    parts = [reader.options(**CSV_OPTIONS | {"multiLine": lines}).csv(paths)
+    parts = [reader.options(**CSV_OPTIONS | options | {"multiLine": lines}).csv(_only(paths))
              for lines, paths in (("true", whole), ("false", cut)) if paths]
     return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema_of(fields))
 
@@ -96,6 +102,12 @@ def read_csv_by_position(spark: SparkSession, path: str, fields) -> DataFrame:
     return _read(spark, extract_files(spark, path), fields)
 
 
+def read_csv_as_declared(spark: SparkSession, sizes: dict[str, int], fields) -> DataFrame:
+    """Read files, given with their sizes in bytes, that must have the declared columns
+    in their order; another header is an error instead of filling the wrong columns."""
+    return _read(spark, [ExtractFile(path, size, ()) for path, size in sizes.items()], fields, enforceSchema="false")
+
+
 def read_csv_by_name(spark: SparkSession, path: str, fields) -> DataFrame:
     """Read with declared types bound by header name (names trimmed).
 

@@ -22,24 +22,27 @@ from blotter.operators.ranking import top_k_per_group
 from blotter.plans.common import occurred_on
 from blotter.plans.distance import with_nearest_station
 from blotter.plans.ingest import clean_incidents
-from blotter.sources.csv import CSV_OPTIONS
+from blotter.sources.batches import append_batch, read_batches
+from blotter.sources.csv import read_csv_as_declared
 from blotter.sources.snapshots import publish_snapshot, read_snapshot
 from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_FIELDS, schema_of
 
+# What Spark tells about a file; its content is only read where it is selected.
+FILE_FIELDS = "path string, modificationTime timestamp, length long, content binary"
 
-def incident_files(spark: SparkSession, source_dir: str, fmt: str = "parquet",
-                   files_per_batch: int | None = None) -> DataFrame:
-    """A stream of incident rows from files landing in ``source_dir``.
 
-    A batch takes all new files, or ``files_per_batch`` of them.  CSV files must
-    have the declared columns in their order; a file with another header stops the
-    stream instead of filling the wrong columns."""
-    reader = spark.readStream.schema(schema_of(INCIDENT_FIELDS))
+def _arriving(spark: SparkSession, source_dir: str, fmt: str, schema, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.format(fmt).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if fmt == "csv":
-        return reader.options(**CSV_OPTIONS, enforceSchema="false").csv(source_dir)
-    return reader.format(fmt).load(source_dir)
+    return reader.load(source_dir)
+
+
+def incident_files(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of incident rows from Parquet files landing in ``source_dir``.
+
+    A batch takes all new files, or ``files_per_batch`` of them."""
+    return _arriving(spark, source_dir, "parquet", schema_of(INCIDENT_FIELDS), files_per_batch)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -51,12 +54,26 @@ def run_to_end(query: StreamingQuery) -> None:
 def streaming_ingest_incidents(spark: SparkSession, source_dir: str, target_path: str,
                                checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Append cleaned rows of every new CSV extract file to the
-    year-partitioned table; returns the table."""
-    rows = clean_incidents(incident_files(spark, source_dir, "csv", files_per_batch))
-    run_to_end(rows.writeStream.format("parquet").partitionBy("year")
-         .option("checkpointLocation", checkpoint).option("path", target_path)
+    year-partitioned table; returns the table.
+
+    The stream itself only names the new files.  Each batch then reads its files like
+    any extract, so that large ones are cut among tasks.  A file whose header differs
+    from the declared columns stops the stream."""
+    files = _arriving(spark, source_dir, "binaryFile", FILE_FIELDS, files_per_batch).select("path", "length")
+
+    def append(batch: DataFrame, number: int) -> None:
+        raw = read_csv_as_declared(spark, {f.path: f.length for f in batch.collect()}, INCIDENT_FIELDS)
+        append_batch(clean_incidents(raw), target_path, number, partition_by="year")
+
+    run_to_end(files.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    return spark.read.parquet(target_path)
+    return ingested_incidents(spark, target_path)
+
+
+def ingested_incidents(spark: SparkSession, target_path: str) -> DataFrame:
+    """The table that :func:`streaming_ingest_incidents` fills, as of its last finished batch."""
+    no_rows = spark.createDataFrame([], schema_of(INCIDENT_FIELDS))
+    return read_batches(spark, target_path, clean_incidents(no_rows).schema)
 
 
 def _complete_to_table(counts: DataFrame, finish, target_path: str,
